@@ -132,3 +132,16 @@ def histogram_delta(spark: SparkSession, base: str) -> DataFrame:
     pooled = pooled_current(spark, base)
     enc = groups.count_encode(pooled, _low_cardinality_names(pooled))
     return groups.count_histograms(enc)[1]
+
+
+def curve_features(spark: SparkSession, base: str) -> DataFrame:
+    """Quintic smoothing-spline integral, residual and slopes of each row's sorted values."""
+    from wideframe.operators.curves import curve_features as curves
+    return curves(pooled_current(spark, base), FEATURES)
+
+
+def tfidf(spark: SparkSession, base: str) -> DataFrame:
+    """TF-IDF weights of every document's terms."""
+    from wideframe.operators.text import tfidf as weights
+    from wideframe.sources.tables import read_table
+    return weights(read_table(spark, base, "documents").select("doc_id", "text"))
