@@ -13,6 +13,7 @@ from wideframe.session import work_folder
 from wideframe.sources.current import TEST, TRAIN, current_table, labels
 from wideframe.sources.scores import classification_runs, latest_scores, regression_runs, run_scores
 from wideframe.sources.sinks import write_csv, write_json_rows
+from wideframe.plans import sqlparts as _q
 from wideframe.sources.tables import FEATURES, read_table
 
 REFERENCE_RUN, REFERENCE_REPEAT = 1001, 0
@@ -225,3 +226,135 @@ def top_features(spark: SparkSession, base: str) -> DataFrame:
 def importance_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-fold importances with each feature's mean, spread and rank within its run."""
     return importance.importance_summary(read_table(spark, base, "fold_importances"))
+
+
+# Reference SQL (DuckDB) stating what the exact evaluation jobs return.
+_LAB = _q.labels()
+_CLS = "(SELECT run_id FROM runs WHERE task = 'classification' AND label_column = 'target')"
+_REF_OOF = _q.latest_scores("run_id = 1001 AND repeat = 0 AND kind = 'oof'")
+
+SUBMISSION_BY_ID_SQL = (
+    f"SELECT t.id_code, s.prediction AS target FROM (SELECT DISTINCT id_code FROM test_rows) t LEFT JOIN "
+    f"({_q.latest_scores("run_id = 1001 AND repeat = 0 AND kind = 'test'")}) s USING (id_code)")
+
+SUBMISSION_FROM_TEMPLATE_SQL = (
+    f"SELECT t.id_code, s.prediction AS target FROM submission_template t LEFT JOIN "
+    f"({_q.latest_scores("run_id = 1001 AND repeat = 0 AND kind = 'test'")}) s USING (id_code)")
+
+_CLS_PAIRS = (f"SELECT s.run_id, s.repeat, s.kind, s.prediction, l.target FROM "
+              f"({_q.latest_scores(f"run_id IN {_CLS} AND kind IN ('oof', 'in_fold')")}) s "
+              f"JOIN ({_LAB}) l USING (id_code)")
+ROC_AUC_SQL = _q.auc(_CLS_PAIRS, ["run_id", "repeat", "kind"])
+
+RUN_PENALISED_LOSS_SQL = f"""
+WITH a AS ({ROC_AUC_SQL})
+SELECT o.run_id, o.repeat, o.auc AS cv_auc, i.auc AS train_auc, (1 - o.auc) + 2 * abs(o.auc - i.auc) AS loss
+FROM a o JOIN a i ON o.run_id = i.run_id AND o.repeat = i.repeat AND o.kind = 'oof' AND i.kind = 'in_fold'"""
+
+MEAN_SQUARED_ERROR_SQL = f"""
+WITH e AS (SELECT l.id_code, l.target - o.prediction AS label FROM ({_LAB}) l JOIN ({_REF_OOF}) o USING (id_code)),
+p AS ({_q.latest_scores("run_id IN (SELECT run_id FROM runs WHERE task = 'regression') AND kind IN ('oof', 'in_fold')")})
+SELECT run_id, repeat, kind, count(*) AS n, avg((label - prediction) * (label - prediction)) AS mse
+FROM p JOIN e USING (id_code) WHERE prediction IS NOT NULL AND label IS NOT NULL GROUP BY run_id, repeat, kind"""
+
+_FINISHED = """SELECT *, (1 - cv_auc) + 2 * abs(cv_auc - train_auc) AS loss FROM (
+  SELECT *, row_number() OVER (PARTITION BY trial_id ORDER BY attempt DESC) AS _rn
+  FROM (SELECT DISTINCT * FROM trial_log)) WHERE _rn = 1 AND status = 'ok' AND cv_auc IS NOT NULL
+  AND train_auc IS NOT NULL"""
+PENALISED_TRIAL_LOSS_SQL = f"SELECT trial_id, search_id, trial_no, attempt, cv_auc, train_auc, loss FROM ({_FINISHED})"
+
+BEST_TRIAL_SQL = f"""
+SELECT search_id, trial_id, loss, CAST(trunc(num_leaves) AS INTEGER) AS num_leaves,
+  CAST(trunc(max_depth) AS INTEGER) AS max_depth, CAST(trunc(min_data_in_leaf) AS INTEGER) AS min_data_in_leaf,
+  CAST(trunc(max_bin) AS INTEGER) AS max_bin, CAST(trunc(bagging_freq) AS INTEGER) AS bagging_freq,
+  lambda_l1, lambda_l2, feature_fraction, bagging_fraction, 0.2 AS learning_rate
+FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY loss, trial_no) AS _b FROM ({_FINISHED}))
+WHERE _b = 1"""
+
+RESIDUALS_SQL = f"""
+SELECT l.id_code, l.target, o.prediction AS oof_pred, l.target - o.prediction AS error,
+  abs(l.target - o.prediction) AS abs_error,
+  CASE WHEN o.prediction IS NULL THEN NULL WHEN l.target - o.prediction > 0.7 THEN 1 ELSE 0 END AS high_error
+FROM ({_LAB}) l JOIN ({_REF_OOF}) o USING (id_code) WHERE l.target IS NOT NULL"""
+
+HARD_EXAMPLE_STRATA_SQL = f"""
+SELECT l.id_code, CASE WHEN l.target = 1 OR coalesce(abs(l.target - o.prediction) > 0.6, FALSE) THEN 1 ELSE 0 END
+  AS strat FROM ({_LAB}) l LEFT JOIN ({_REF_OOF}) o USING (id_code) WHERE l.target IS NOT NULL"""
+
+_REF_PAIRS = (f"SELECT 1001 AS run_id, 0 AS repeat, o.prediction, l.target FROM ({_REF_OOF}) o "
+              f"JOIN ({_LAB}) l USING (id_code) WHERE o.prediction IS NOT NULL AND l.target IS NOT NULL")
+TRIMMED_AUC_SQL = f"""
+WITH p AS ({_REF_PAIRS}), a AS ({_q.auc('SELECT * FROM p WHERE target - prediction < 0.7', ['run_id', 'repeat'])})
+SELECT p.run_id, p.repeat, CAST(coalesce(max(a.n_pos + a.n_neg), 0) AS BIGINT) AS n_kept,
+  CAST(count_if(target - prediction > 0.7) AS BIGINT) AS n_above, max(a.auc) AS auc_trimmed
+FROM p LEFT JOIN a USING (run_id, repeat) GROUP BY p.run_id, p.repeat"""
+
+WORST_ERRORS_PER_CLASS_SQL = f"""
+SELECT target, CAST(r AS INTEGER) AS rank, id_code, oof_pred, abs_error FROM (
+  SELECT *, row_number() OVER (PARTITION BY target ORDER BY abs_error DESC, id_code) AS r
+  FROM ({RESIDUALS_SQL}) WHERE abs_error IS NOT NULL) WHERE r <= 5"""
+
+POSTPROCESS_PREDICTIONS_SQL = f"""
+SELECT id_code, prediction, CASE WHEN prediction IS NULL THEN NULL ELSE least(greatest(prediction, 0.0), 1.0) END
+  AS clipped, round_even(prediction, 0) AS rounded,
+  CASE WHEN prediction IS NULL THEN NULL WHEN prediction > 0.5 THEN 1 ELSE 0 END AS label FROM ({_REF_OOF})"""
+
+ERROR_ANALYSIS_REPORT_SQL = f"""
+WITH p AS (SELECT s.run_id, s.repeat, s.prediction, l.target FROM
+  ({_q.latest_scores(f"run_id IN {_CLS} AND kind = 'oof'")}) s JOIN ({_LAB}) l USING (id_code)
+  WHERE s.prediction IS NOT NULL AND l.target IS NOT NULL),
+a AS ({_q.auc('SELECT * FROM p', ['run_id', 'repeat'])}),
+t AS ({_q.auc('SELECT * FROM p WHERE target - prediction < 0.7', ['run_id', 'repeat'])}),
+b AS (SELECT run_id, repeat, count(*) AS n_rows, count_if(target - prediction > 0.7) AS n_high_error,
+             avg(abs(target - prediction)) AS mean_abs_error FROM p GROUP BY run_id, repeat)
+SELECT b.run_id, b.repeat, b.n_rows, a.auc, CAST(b.n_high_error AS BIGINT) AS n_high_error,
+       t.auc AS trimmed_auc, b.mean_abs_error
+FROM b LEFT JOIN a USING (run_id, repeat) LEFT JOIN t USING (run_id, repeat)"""
+
+RUN_ARTIFACTS_SQL = f"""
+SELECT run_id, repeat, round_even(cv_auc, 5) AS cv_auc, round_even(train_auc, 5) AS train_auc,
+  'lgbm_classif_CV_' || printf('%.5f', round_even(cv_auc, 5)) || '_TR_' || printf('%.5f', round_even(train_auc, 5))
+  AS artifact_name FROM ({RUN_PENALISED_LOSS_SQL})"""
+
+PINNED_TRAINING_SETS_SQL = f"""
+WITH o AS (SELECT o.id_code, o.fold, coalesce(abs(l.target - o.prediction) > 0.99, FALSE) AS pinned
+           FROM ({_REF_OOF}) o LEFT JOIN ({_LAB}) l USING (id_code) WHERE o.fold IS NOT NULL),
+f AS (SELECT DISTINCT fold AS k FROM o)
+SELECT CAST(k AS INTEGER) AS fold, id_code, pinned FROM o, f WHERE o.fold <> f.k OR pinned"""
+
+_IMP = "SELECT DISTINCT run_id, feature, model, fold, gain FROM fold_importances"
+TOP_FEATURES_SQL = f"""
+SELECT run_id, CAST(r AS INTEGER) AS rank, feature, mean_gain FROM (
+  SELECT run_id, feature, avg(gain) AS mean_gain,
+         row_number() OVER (PARTITION BY run_id ORDER BY avg(gain) DESC, feature) AS r
+  FROM ({_IMP}) GROUP BY run_id, feature) WHERE r <= 10"""
+
+IMPORTANCE_SUMMARY_SQL = f"""
+WITH d AS ({_IMP}), m AS (SELECT run_id, feature, avg(gain) AS mean_gain, max(gain) - min(gain) AS spread
+                          FROM d GROUP BY run_id, feature)
+SELECT d.run_id, d.feature, d.model, d.fold, d.gain, m.mean_gain, CAST(m.spread AS INTEGER) AS spread,
+  CAST(dense_rank() OVER (PARTITION BY d.run_id ORDER BY m.mean_gain DESC) AS INTEGER) AS rank
+FROM d JOIN m USING (run_id, feature)"""
+
+OOF_COVERAGE_SQL = f"""
+WITH raw AS (SELECT * FROM run_predictions),
+latest AS ({_q.latest_scores()}),
+slots AS (SELECT r.run_id, g.repeat, k.kind FROM runs r, LATERAL (SELECT unnest(range(r.n_repeats)) AS repeat) g,
+          (SELECT DISTINCT run_id, kind FROM raw) k WHERE k.run_id = r.run_id),
+ids AS (SELECT id_code, unnest(['oof', 'in_fold']) AS kind FROM ({_q.current('train_rows', [], False)})
+        UNION ALL SELECT id_code, 'test' FROM ({_q.current('test_rows', [], False)})),
+expected AS (SELECT s.run_id, s.repeat, s.kind, i.id_code FROM slots s JOIN ids i USING (kind)),
+j AS (SELECT coalesce(e.run_id, l.run_id) AS run_id, coalesce(e.repeat, l.repeat) AS repeat,
+             coalesce(e.kind, l.kind) AS kind, e.id_code IS NOT NULL AS exp, l.id_code IS NOT NULL AS has,
+             l.prediction FROM expected e FULL OUTER JOIN latest l
+             ON e.run_id = l.run_id AND e.repeat = l.repeat AND e.kind = l.kind AND e.id_code = l.id_code),
+c AS (SELECT run_id, repeat, kind, count_if(exp) AS n_expected, count_if(exp AND has AND prediction IS NOT NULL)
+             AS n_scored, count_if(exp AND NOT has) AS n_missing, count_if(exp AND has AND prediction IS NULL) AS n_null,
+             count_if(NOT exp AND has) AS n_unknown FROM j GROUP BY run_id, repeat, kind),
+w AS (SELECT run_id, repeat, kind, count_if(nw > 1) AS n_rewritten FROM (SELECT run_id, repeat, kind, id_code,
+      count(DISTINCT written_at) AS nw FROM raw GROUP BY ALL) GROUP BY ALL)
+SELECT s.run_id, s.repeat, s.kind, CAST(coalesce(n_expected, 0) AS BIGINT) AS n_expected,
+  CAST(coalesce(n_scored, 0) AS BIGINT) AS n_scored, CAST(coalesce(n_missing, 0) AS BIGINT) AS n_missing,
+  CAST(coalesce(n_null, 0) AS BIGINT) AS n_null, CAST(coalesce(n_unknown, 0) AS BIGINT) AS n_unknown,
+  CAST(coalesce(n_rewritten, 0) AS BIGINT) AS n_rewritten
+FROM slots s LEFT JOIN c USING (run_id, repeat, kind) LEFT JOIN w USING (run_id, repeat, kind)"""

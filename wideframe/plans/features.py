@@ -9,6 +9,7 @@ from wideframe.operators import features as feat
 from wideframe.operators import groups, profile
 from wideframe.session import work_folder
 from wideframe.sources.current import pooled_current
+from wideframe.plans import sqlparts as _q
 from wideframe.sources.tables import FEATURES
 
 KEEP = ["id_code", "is_train"]
@@ -145,3 +146,81 @@ def tfidf(spark: SparkSession, base: str) -> DataFrame:
     from wideframe.operators.text import tfidf as weights
     from wideframe.sources.tables import read_table
     return weights(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+# Reference SQL (DuckDB) stating what the exact feature jobs return.
+
+_POOL = _q.pooled()
+
+FILL_NULL_FEATURES_SQL = (f"SELECT id_code, feature, is_train, coalesce(value, 0.0) AS value "
+                          f"FROM ({_q.unpivot(_POOL, ['id_code', 'is_train'], FEATURES)})")
+
+IMPUTE_FROM_KEY_SQL = f"""
+WITH p AS ({_q.pooled(['var_68', 'var_43', 'var_59'])}),
+k AS (SELECT var_43, var_59, min(var_68) AS v FROM p WHERE var_68 IS NOT NULL AND var_43 IS NOT NULL
+      AND var_59 IS NOT NULL GROUP BY var_43, var_59 HAVING count(DISTINCT var_68) = 1)
+SELECT id_code, coalesce(p.var_68, k.v) AS var_68, (p.var_68 IS NULL AND k.v IS NOT NULL) AS imputed
+FROM p LEFT JOIN k ON p.var_43 = k.var_43 AND p.var_59 = k.var_59"""
+
+STANDARD_SCALE_SQL = f"""
+WITH l AS ({_q.unpivot(_POOL, ['id_code', 'is_train'], FEATURES)}),
+s AS (SELECT feature, avg(value) AS mu, stddev_pop(value) AS sd FROM l GROUP BY feature)
+SELECT id_code, l.feature, is_train,
+       CASE WHEN value IS NULL THEN NULL WHEN sd = 0 THEN 0.0 ELSE (value - mu) / sd / 3 END AS value
+FROM l JOIN s USING (feature)"""
+
+_LIST = "list_filter([" + ", ".join(FEATURES) + "], lambda x: x IS NOT NULL)"
+ROW_STATS_SQL = f"""
+SELECT id_code, coalesce(list_sum(v), 0.0) AS sum_col, list_min(v) AS min_col, list_max(v) AS max_col,
+       list_aggregate(v, 'stddev_samp') AS std_col, list_aggregate(v, 'var_samp') AS var_col,
+       list_avg(v) AS mean_col, list_aggregate(v, 'median') AS median_col,
+       abs(list_max(v) - list_min(v)) AS spread_col
+FROM (SELECT id_code, {_LIST} AS v FROM ({_POOL}))"""
+
+EQUAL_WIDTH_BINS_SQL = f"""
+WITH l AS ({_q.unpivot(_POOL, ['id_code'], FEATURES, 'column_name')}),
+r AS (SELECT column_name, min(value) AS lo, max(value) AS hi FROM l GROUP BY column_name)
+SELECT id_code, l.column_name, CASE WHEN value IS NULL THEN NULL WHEN lo = hi THEN 0 ELSE
+  CAST(len(list_filter(range(1, 50), lambda i: lo + i * (hi - lo) / 50 < value)) AS INTEGER) END AS bin
+FROM l JOIN r USING (column_name)"""
+
+QUANTILE_BINS_SQL = f"""
+WITH l AS ({_q.unpivot(_POOL, ['id_code'], FEATURES, 'column_name')}),
+e AS (SELECT column_name, quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q
+      FROM l GROUP BY column_name)
+SELECT id_code, l.column_name, CASE WHEN value IS NULL THEN NULL ELSE
+  CAST(len(list_filter(q, lambda x: x < value)) AS INTEGER) END AS bin FROM l JOIN e USING (column_name)"""
+
+_CH = ", ".join(feat.CHOSEN)
+_PAIRS = [(a, b) for i, a in enumerate(feat.CHOSEN) for b in feat.CHOSEN[i + 1:]]
+PAIRWISE_PRODUCTS_SQL = (
+    f"SELECT id_code, unnest([{', '.join(repr(a) for a, _ in _PAIRS)}]) AS col_a, "
+    f"unnest([{', '.join(repr(b) for _, b in _PAIRS)}]) AS col_b, "
+    f"unnest([{', '.join(f'{a} * {b}' for a, b in _PAIRS)}]) AS product FROM ({_q.pooled(feat.CHOSEN)})")
+
+_OPAIRS = [(a, b) for a in feat.CHOSEN for b in feat.CHOSEN if a != b]
+PAIRWISE_SUM_DIFF_SQL = (
+    f"SELECT id_code, unnest([{', '.join(repr(a) for a, _ in _OPAIRS)}]) AS col_a, "
+    f"unnest([{', '.join(repr(b) for _, b in _OPAIRS)}]) AS col_b, "
+    f"unnest([{', '.join(f'{a} - {b}' for a, b in _OPAIRS)}]) AS diff, "
+    f"unnest([{', '.join(f'{a} + {b}' for a, b in _OPAIRS)}]) AS total FROM ({_q.pooled(feat.CHOSEN)})")
+
+SORTED_ROW_PROFILE_SQL = (
+    f"SELECT id_code, CAST(generate_subscripts(v, 1) - 1 AS INTEGER) AS position, unnest(v) AS value "
+    f"FROM (SELECT id_code, list_sort({_LIST}) AS v FROM ({_POOL}))")
+
+_GA = []
+for _c in AGG_MAPPING:
+    _GA += [f"min({_c}) AS {_c}_var_68_min", f"max({_c}) AS {_c}_var_68_max",
+            f"quantile_cont({_c}, 0.5) AS {_c}_var_68_median", f"avg({_c}) AS {_c}_var_68_mean",
+            f"var_samp({_c}) AS {_c}_var_68_var", f"stddev_samp({_c}) AS {_c}_var_68_std"]
+GROUP_AGG_DICT_SQL = (f"SELECT var_68, {', '.join(_GA)} FROM ({_q.pooled(['var_68', *AGG_MAPPING])}) "
+                      f"WHERE var_68 IS NOT NULL GROUP BY var_68")
+
+TFIDF_SQL = r"""
+WITH d AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM documents),
+n AS (SELECT count(*) AS n FROM documents),
+tf AS (SELECT doc_id, term, count(*) AS tf FROM d GROUP BY doc_id, term),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+w AS (SELECT doc_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS raw FROM tf JOIN df USING (term), n)
+SELECT doc_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)) AS weight FROM w"""

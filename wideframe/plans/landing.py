@@ -13,6 +13,7 @@ from wideframe.operators.profile import apply_downcast, downcast_plan
 from wideframe.session import work_folder
 from wideframe.sources.current import (TEST, TRAIN, as_feature_array, clean, current_rows as _current_rows,
                                        current_table, latest_per_key)
+from wideframe.plans import sqlparts as _q
 from wideframe.sources.tables import FEATURES, read_table
 
 
@@ -159,3 +160,22 @@ def downcast_numeric(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or work_folder(spark, "downcast")
     apply_downcast(cur.select("id_code", *cols), rows).write.mode("overwrite").parquet(f"{out}/train_rows")
     return spark.createDataFrame(rows, plan.schema)
+
+
+# Reference SQL (DuckDB) stating what the exact landing jobs return.
+CURRENT_ROWS_SQL = (
+    f"SELECT id_code, 1 AS is_train, target, snapshot_at, [{', '.join(FEATURES)}] AS features "
+    f"FROM ({_q.current('train_rows')}) UNION ALL "
+    f"SELECT id_code, 0, CAST(NULL AS INTEGER), snapshot_at, [{', '.join(FEATURES)}] "
+    f"FROM ({_q.current('test_rows', target=False)})")
+
+_DC = _q.unpivot(_q.current("train_rows"), [], ["target", *FEATURES], "column_name")
+DOWNCAST_NUMERIC_SQL = f"""
+SELECT column_name, CASE WHEN column_name = 'target' THEN 'int' ELSE 'double' END AS source_type, min(value) AS min,
+  max(value) AS max,
+  CASE WHEN min(value) IS NULL THEN (CASE WHEN column_name = 'target' THEN 'int' ELSE 'double' END)
+       WHEN column_name = 'target' THEN (CASE WHEN min(value) > -128 AND max(value) < 127 THEN 'byte'
+            WHEN min(value) > -32768 AND max(value) < 32767 THEN 'short'
+            WHEN min(value) > -2147483648 AND max(value) < 2147483647 THEN 'int' ELSE 'long' END)
+       WHEN min(value) > -3.4028235e38 AND max(value) < 3.4028235e38 THEN 'float' ELSE 'double' END AS chosen_type
+FROM ({_DC}) GROUP BY column_name"""

@@ -116,3 +116,13 @@ def local_surrogate(spark: SparkSession, base: str, per_class: int = 3, samples:
     feats = _used_features(models)
     rows = current_table(spark, base, TRAIN, FEATURES).where(F.col("target").isNotNull())
     return explain.local_surrogate(rows, models, FEATURES, feats, per_class, samples, top_k, seed)
+
+
+# Reference SQL (DuckDB) stating what the exact stored-model jobs return.
+FOLD_IMPORTANCES_SQL = f"""
+WITH m AS (SELECT DISTINCT run_id, model, fold FROM tree_nodes),
+f AS (SELECT unnest([{', '.join(repr(f) for f in FEATURES)}]) AS feature),
+s AS (SELECT run_id, model, fold, feature, count(*) AS splits, sum(gain) AS gain
+      FROM (SELECT DISTINCT * FROM tree_nodes) WHERE feature IS NOT NULL GROUP BY ALL)
+SELECT m.run_id, m.model, m.fold, f.feature, CAST(coalesce(s.splits, 0) AS BIGINT) AS splits,
+       coalesce(s.gain, 0.0) AS gain FROM m CROSS JOIN f LEFT JOIN s USING (run_id, model, fold, feature)"""
