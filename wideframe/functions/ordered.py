@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wideframe.session import cut_lineage
+
 BUCKET = "_bucket"
 MANTISSA_BITS = 8
 HASH_BITS = 16
@@ -98,6 +100,9 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     definition shared by NumPy's default and ``percentile`` in SQL engines.
     Groups with no non-null value give no rows.  With ``weight`` the input is
     already one row per ``(keys, value)`` holding that value's multiplicity.
+    The ranked distinct values are read twice (bucket spans, then the values
+    at the target ranks), so they are checkpointed to the shared checkpoint
+    folder once: the input is not recomputed and the lineage is cut.
     """
     keys = list(keys)
     v = values.where(F.col(value).isNotNull())
@@ -106,6 +111,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     else:
         v = v.select(*keys, value, F.col(weight).alias("_w"))
     ranked = cumulative_before(v, keys, [value], ["_w"], n_buckets, aggregate=weight is None)
+    ranked = cut_lineage(ranked)
     spans = bucket_offsets(ranked, keys, "_w")
     sizes = spans.groupBy(*keys).agg(F.max("hi").alias("n"))
     qs = F.array(*[F.struct(F.lit(i).alias("q_index"), F.lit(float(p)).alias("prob"))

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wideframe.session import checkpoint_root
+from wideframe.session import cut_lineage
 
 
 def neighbour_pairs(points: DataFrame, coords: Sequence[str], eps: float, block_dims: int = 2) -> DataFrame:
@@ -49,21 +49,21 @@ def dbscan(points: DataFrame, id_col: str, coords: Sequence[str], eps: float = 0
     """``id, cluster, is_core`` for every point; cluster is null for noise."""
     coords = list(coords)
     spark = points.sparkSession
-    checkpoint_root(spark)
     locs = points.groupBy(*coords).agg(F.min(id_col).alias("loc"), F.count(F.lit(1)).alias("w"))
     members = points.join(locs, coords).select(id_col, "loc")
-    pairs = neighbour_pairs(locs, coords, eps, block_dims).checkpoint()
+    pairs = cut_lineage(neighbour_pairs(locs, coords, eps, block_dims))
     counts = pairs.groupBy("a").agg(F.sum("w_b").alias("_n"))
     core = counts.where(F.col("_n") >= min_samples).select(F.col("a").alias("loc"))
     core_ids = members.join(core, "loc").groupBy("loc").agg(F.min(id_col).alias("label"))
-    edges = (pairs.join(core.withColumnRenamed("loc", "a"), "a").join(core.withColumnRenamed("loc", "b"), "b")
-             .select("a", "b")).checkpoint()
-    labels = core_ids.checkpoint()
+    edges = cut_lineage(pairs.join(core.withColumnRenamed("loc", "a"), "a")
+                        .join(core.withColumnRenamed("loc", "b"), "b").select("a", "b"))
+    labels = cut_lineage(core_ids)
     for _ in range(max_rounds):
         prop = edges.join(labels.withColumnRenamed("loc", "b").withColumnRenamed("label", "_lb"), "b") \
             .groupBy("a").agg(F.min("_lb").alias("_m"))
         nxt = labels.join(prop.withColumnRenamed("a", "loc"), "loc", "left") \
-            .select("loc", F.least("label", F.coalesce("_m", "label")).alias("label")).checkpoint()
+            .select("loc", F.least("label", F.coalesce("_m", "label")).alias("label"))
+        nxt = cut_lineage(nxt)
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "loc").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt
         if not changed:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wideframe.functions.columns import edges_below, explode_structs, one_row
 from wideframe.functions.ordered import order_statistics
-from wideframe.operators.profile import value_counts
+from wideframe.operators.profile import collect_stats, value_counts
 
 CHOSEN = ["var_6", "var_34", "var_53", "var_22", "var_174", "var_99", "var_12",
           "var_81", "var_68", "var_108", "var_126", "var_33", "var_139"]
@@ -56,16 +56,26 @@ def impute_from_key(df: DataFrame, column: str, key: Sequence[str]) -> DataFrame
 
 
 def scale_stats(df: DataFrame, features: Sequence[str]) -> dict:
-    aggs = []
-    for c in features:
-        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std")]
-    return one_row(df.agg(*aggs))
+    st = collect_stats(df, features, {"mean": F.avg, "std": F.stddev_pop})
+    return {f"{c}__{k}": st.get(c, {}).get(k) for c in features for k in ("mean", "std")}
 
 
 def standard_scale(df: DataFrame, features: Sequence[str], keep: Sequence[str],
-                   divisor: float = 3.0, stats: dict | None = None) -> DataFrame:
-    """``(x - mean) / std / divisor`` per feature with population std; constant columns give 0."""
+                   divisor: float = 3.0, stats: dict | None = None, long: bool = False) -> DataFrame:
+    """``(x - mean) / std / divisor`` per feature with population std; constant columns give 0.
+
+    Wide output keeps one column per feature; ``long=True`` returns
+    ``keep, feature, value`` from one unpivot joined to the per-feature
+    statistics table.
+    """
     st = stats or scale_stats(df, features)
+    if long:
+        table = feature_table(df.sparkSession, [(c, st[f"{c}__mean"], st[f"{c}__std"]) for c in features],
+                              "feature string, _mu double, _sd double")
+        lv = long_values(df, features, keep, "feature").join(table, "feature")
+        v = F.when(F.col("value").isNull(), F.lit(None)).when(F.col("_sd") == 0, F.lit(0.0)).otherwise(
+            (F.col("value") - F.col("_mu")) / F.col("_sd") / F.lit(divisor))
+        return lv.select(*keep, "feature", v.cast("double").alias("value"))
     cols = []
     for c in features:
         mean, std = st[f"{c}__mean"], st[f"{c}__std"]
@@ -101,10 +111,8 @@ def row_stats(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> Da
 
 
 def range_stats(df: DataFrame, features: Sequence[str]) -> dict:
-    aggs = []
-    for c in features:
-        aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi")]
-    return one_row(df.agg(*aggs))
+    st = collect_stats(df, features, {"lo": F.min, "hi": F.max})
+    return {f"{c}__{k}": st.get(c, {}).get(k) for c in features for k in ("lo", "hi")}
 
 
 def equal_width_edges(lo: float | None, hi: float | None, bins: int) -> list[float]:
@@ -117,38 +125,52 @@ def equal_width_edges(lo: float | None, hi: float | None, bins: int) -> list[flo
 def bin_by_edges(df: DataFrame, edges: dict[str, list[float]], keep: Sequence[str],
                  name: str = "column_name", out: str = "bin") -> DataFrame:
     """Long rows ``keep, column, bin`` where bin counts the column's edges strictly below x."""
-    wide = df.select(*keep, *[(edges_below(F.col(c), e) if e else
-                               F.when(F.col(c).isNotNull(), F.lit(0))).cast("int").alias(c)
-                              for c, e in edges.items()])
-    return to_long(wide, keep, list(edges), name, out)
+    table = feature_table(df.sparkSession, [(c, [float(v) for v in e]) for c, e in edges.items()],
+                          f"{name} string, _edges array<double>")
+    long = long_values(df, list(edges), keep, name).join(table, name)
+    b = F.size(F.filter("_edges", lambda e: e < F.col("value")))
+    return long.select(*keep, name, F.when(F.col("value").isNotNull(), b).cast("int").alias(out))
 
 
-def equal_width_bin(x: Column, lo: float | None, hi: float | None, bins: int) -> Column:
+def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     """Number of inner edges ``lo + i (hi - lo) / bins`` (i = 1..bins-1) strictly below x.
 
     An arithmetic first guess is corrected against the two neighbouring edges,
     computed with the same floating-point steps as the edge definition, so
-    values on an edge land exactly as the right-closed rule says.
+    values on an edge land exactly as the right-closed rule says.  When
+    ``lo = hi`` every value is in bin 0.
     """
-    if lo is None or hi is None or lo == hi:
-        return F.when(x.isNotNull(), F.lit(0))
-    lo_l, span = F.lit(float(lo)), F.lit(float(hi) - float(lo))
+    span = hi - lo
 
     def edge(i: Column) -> Column:
-        return lo_l + (i.cast("double") * span) / F.lit(float(bins))
+        return lo + (i.cast("double") * span) / F.lit(float(bins))
 
-    guess = F.least(F.greatest(F.ceil((x - lo_l) / span * bins) - 1, F.lit(0)), F.lit(bins - 1)).cast("int")
+    guess = F.least(F.greatest(F.ceil((x - lo) / span * bins) - 1, F.lit(0)), F.lit(bins - 1)).cast("int")
     down = F.when((guess >= 1) & (edge(guess) >= x), guess - 1).otherwise(guess)
     up = F.when((down <= bins - 2) & (edge(down + 1) < x), down + 1).otherwise(down)
-    return F.when(x.isNotNull(), up)
+    return F.when(x.isNull(), F.lit(None)).when(span == 0, F.lit(0)).otherwise(up).cast("int")
+
+
+def feature_table(spark, rows: list[tuple], schema: str) -> DataFrame:
+    """A small per-feature parameter table (one row per feature), broadcast to the long rows."""
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def long_values(df: DataFrame, features: Sequence[str], keep: Sequence[str], name: str = "column_name") -> DataFrame:
+    return df.select(*keep, *features).unpivot(list(keep), list(features), name, "value")
 
 
 def equal_width_bins(df: DataFrame, features: Sequence[str], keep: Sequence[str], bins: int = 50) -> DataFrame:
-    """Right-closed equal-width bins over each feature's range; the minimum is in bin 0."""
+    """Right-closed equal-width bins over each feature's range; the minimum is in bin 0.
+
+    Values are unpivoted once and joined to the per-feature range table, so a
+    single small expression bins every feature.
+    """
     st = range_stats(df, features)
-    wide = df.select(*keep, *[equal_width_bin(F.col(c), st[f"{c}__lo"], st[f"{c}__hi"], bins).cast("int").alias(c)
-                              for c in features])
-    return to_long(wide, keep, features, "column_name", "bin")
+    ranges = feature_table(df.sparkSession, [(c, st[f"{c}__lo"], st[f"{c}__hi"]) for c in features],
+                           "column_name string, lo double, hi double")
+    long = long_values(df, features, keep).join(ranges, "column_name")
+    return long.select(*keep, "column_name", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
 
 
 def quantile_edges(df: DataFrame, features: Sequence[str], bins: int = 10) -> dict[str, list[float]]:
@@ -177,14 +199,11 @@ def quantile_bins(df: DataFrame, features: Sequence[str], keep: Sequence[str], b
 
 def modulo_features(df: DataFrame, features: Sequence[str], keep: Sequence[str],
                     moduli: Sequence[float] = MODULI) -> DataFrame:
-    """Non-negative remainder ``x - m trunc(x / m)`` (plus m when negative) per feature and modulus."""
-    structs = []
-    for c in features:
-        for m in moduli:
-            r = F.col(c) % F.lit(m)
-            structs.append(F.struct(F.lit(c).alias("column_name"), F.lit(m).alias("modulus"),
-                                    F.when(r < 0, r + F.lit(m)).otherwise(r).alias("value")))
-    return explode_structs(df, keep, structs)
+    """Non-negative remainder ``x - m trunc(x / m)`` (exact; plus m when negative) per feature and modulus."""
+    long = long_values(df, features, keep).select(
+        *keep, "column_name", "value", F.explode(F.array(*[F.lit(float(m)) for m in moduli])).alias("modulus"))
+    r = F.col("value") % F.col("modulus")
+    return long.select(*keep, "column_name", "modulus", F.when(r < 0, r + F.col("modulus")).otherwise(r).alias("value"))
 
 
 def pairwise_products(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

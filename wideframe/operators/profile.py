@@ -18,6 +18,25 @@ from pyspark.sql import functions as F
 from wideframe.functions.ordered import order_statistics
 
 
+def long_stats(df: DataFrame, columns: Sequence[str], stats: dict, name_col: str = "column_name") -> DataFrame:
+    """Per-column statistics from one unpivot and one grouped aggregation.
+
+    ``stats`` maps output names to functions of the value column.  The
+    unpivot is consumed by the partial aggregation in the same stage, so the
+    rows are not materialised 200 times; the shuffle holds one partial row per
+    column and task.  Compared with one aggregate per column and statistic,
+    the generated code stays small however many columns there are.
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]) \
+        .unpivot([], list(columns), name_col, "_x")
+    return long.groupBy(name_col).agg(*[f(F.col("_x")).alias(k) for k, f in stats.items()])
+
+
+def collect_stats(df: DataFrame, columns: Sequence[str], stats: dict) -> dict:
+    """``{column: {stat: value}}`` from ``long_stats``, collected (one row per column)."""
+    return {r["column_name"]: r.asDict() for r in long_stats(df, columns, stats).collect()}
+
+
 def _stack(one_row: DataFrame, names: Sequence[str], fields: Sequence[str],
            name_col: str = "column_name") -> DataFrame:
     """Turn a one-row frame with columns ``<name>__<field>`` into one row per name."""
@@ -37,13 +56,8 @@ def value_counts(df: DataFrame, columns: Sequence[str], name_col: str = "column_
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, n_rows, n_null`` in one pass; NaN counts as null."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in columns:
-        aggs.append(F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(f"{c}__n_null"))
-    one = df.agg(*aggs)
-    for c in columns:
-        one = one.withColumn(f"{c}__n_rows", F.col("_n"))
-    return _stack(one, columns, ["n_rows", "n_null"])
+    return long_stats(df, columns, {"n_rows": lambda x: F.count(F.lit(1)),
+                                    "n_null": lambda x: F.count_if(x.isNull() | F.isnan(x))})
 
 
 def column_cardinality(df: DataFrame, numeric: Sequence[str], other: Sequence[str] = (),
@@ -76,15 +90,12 @@ def approx_column_cardinality(df: DataFrame, columns: Sequence[str], rsd: float
     return _stack(df.agg(*aggs), columns, ["nmods_est"], "param")
 
 
+MOMENTS = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+
+
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, count, mean, std, min, max`` over non-null values, one pass."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max")]
-    return _stack(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+    return long_stats(df, columns, MOMENTS)
 
 
 def quartiles(df: DataFrame, columns: Sequence[str], probs=(0.25, 0.5, 0.75),
@@ -106,14 +117,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_describe_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """As ``describe_columns`` with quartiles from bounded-memory quantile sketches."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max"),
-                 F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q")]
-    st = _stack(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max", "q"])
+    st = long_stats(df, columns, dict(MOMENTS, q=lambda x: F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)))
     return st.select("column_name", "count", "mean", "std", "min",
                      F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                      F.col("q")[2].alias("p75"), "max")
@@ -121,16 +125,8 @@ def approx_describe_columns(df: DataFrame, columns: Sequence[str], accuracy: int
 
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, distinct values, mean, std, min, exact median and max of every column."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__n_known"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max")]
-    one = df.agg(*aggs)
-    for c in columns:
-        one = one.withColumn(f"{c}__n_rows", F.col("_n"))
-    m = _stack(one, columns, ["n_rows", "n_known", "mean", "std", "min", "max"])
+    m = long_stats(df, columns, {"n_rows": lambda x: F.count(F.lit(1)), "n_known": F.count, "mean": F.avg,
+                                 "std": F.stddev_samp, "min": F.min, "max": F.max})
     vc = value_counts(df, columns)
     nmods = vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("nmods"))
     med = order_statistics(vc, ["column_name"], "value", [0.5], weight="cnt") \
@@ -152,14 +148,9 @@ def downcast_plan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     since half precision loses digits the features carry.
     """
     types = dict(df.dtypes)
-    aggs = []
-    for c in columns:
-        aggs += [F.min(F.col(c)).cast("double").alias(f"{c}__min"),
-                 F.max(F.col(c)).cast("double").alias(f"{c}__max")]
-    one = df.agg(*aggs)
-    for c in columns:
-        one = one.withColumn(f"{c}__source_type", F.lit(types[c]))
-    st = _stack(one, columns, ["source_type", "min", "max"])
+    st = long_stats(df, columns, {"min": F.min, "max": F.max})
+    src = df.sparkSession.createDataFrame([(c, types[c]) for c in columns], "column_name string, source_type string")
+    st = F.broadcast(src).join(st, "column_name", "left")
     lo, hi = F.col("min"), F.col("max")
     int_choice = F.lit("long")
     for name, a, b in reversed(INT_RANGES):

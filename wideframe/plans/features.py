@@ -45,8 +45,8 @@ def impute_from_key(spark: SparkSession, base: str, out: str | None = None) -> D
 def standard_scale(spark: SparkSession, base: str) -> DataFrame:
     """Features standardised over pooled current rows (population std) and divided by three, long form."""
     pooled = pooled_current(spark, base)
-    scaled = feat.standard_scale(pooled, FEATURES, KEEP)
-    return feat.to_long(scaled, KEEP, FEATURES).select("id_code", "feature", F.col("is_train").cast("int"), "value")
+    scaled = feat.standard_scale(pooled, FEATURES, KEEP, long=True)
+    return scaled.select("id_code", "feature", F.col("is_train").cast("int"), "value")
 
 
 def row_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -68,3 +68,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder (eager, survives executor loss)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
