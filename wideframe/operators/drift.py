@@ -45,18 +45,12 @@ def approx_ks_two_sample(pooled: DataFrame, features: Sequence[str], test_flag:
                          levels: int = 1000, accuracy: int = 10000) -> DataFrame:
     """KS statistic from quantile sketches of each side; error of order ``1 / levels``."""
     probs = [i / (levels - 1) for i in range(levels)]
-    aggs = []
-    for c in features:
-        te = F.when(F.col(test_flag) == 0, F.col(c))
-        tr = F.when(F.col(test_flag) == 1, F.col(c))
-        aggs += [F.count(te).alias(f"{c}__n_test"), F.count(tr).alias(f"{c}__n_train"),
-                 F.percentile_approx(te, probs, accuracy).alias(f"{c}__qa"),
-                 F.percentile_approx(tr, probs, accuracy).alias(f"{c}__qb")]
-    one = pooled.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n_test").alias("n_test"),
-                        F.col(f"{c}__n_train").alias("n_train"), F.col(f"{c}__qa").alias("qa"),
-                        F.col(f"{c}__qb").alias("qb")) for c in features]
-    per = one.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
+    long = pooled.select(test_flag, *features).unpivot([test_flag], list(features), "column_name", "_x")
+    te = F.when(F.col(test_flag) == 0, F.col("_x"))
+    tr = F.when(F.col(test_flag) == 1, F.col("_x"))
+    per = long.groupBy("column_name").agg(
+        F.count(te).alias("n_test"), F.count(tr).alias("n_train"),
+        F.percentile_approx(te, probs, accuracy).alias("qa"), F.percentile_approx(tr, probs, accuracy).alias("qb"))
 
     def estimate(batches):
         for pdf in batches:

@@ -79,15 +79,19 @@ def column_cardinality(df: DataFrame, numeric: Sequence[str], other: Sequence[st
     return out
 
 
-def approx_column_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, one pass."""
-    aggs = []
-    for c in columns:
-        x = F.col(c)
-        if dict(df.dtypes)[c] in ("double", "float"):
-            x = F.nanvl(x, F.lit(None).cast("double")) + F.lit(0.0)
-        aggs.append(F.approx_count_distinct(x, rsd).cast("double").alias(f"{c}__nmods_est"))
-    return _stack(df.agg(*aggs), columns, ["nmods_est"], "param")
+def approx_column_cardinality(df: DataFrame, numeric: Sequence[str], other: Sequence[str] = (),
+                              rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-null values per column, one pass.
+
+    Numeric columns share one unpivot and one grouped sketch aggregation
+    (NaN as null, -0.0 as 0.0); other columns get one sketch each.
+    """
+    est = long_stats(df, numeric, {"nmods_est": lambda x: F.approx_count_distinct(
+        F.nanvl(x, F.lit(None).cast("double")) + F.lit(0.0), rsd).cast("double")}, "param")
+    for c in other:
+        est = est.unionByName(df.select(F.lit(c).alias("param"),
+                                        F.approx_count_distinct(F.col(c), rsd).cast("double").alias("nmods_est")))
+    return est
 
 
 MOMENTS = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}

@@ -29,7 +29,7 @@ def column_cardinality(spark: SparkSession, base: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, base: str) -> DataFrame:
     """Sketch-based distinct counts per column of the pooled current rows, within a few percent."""
     pooled = pooled_current(spark, base)
-    return profile.approx_column_cardinality(pooled, ["id_code", "target", "is_train", *FEATURES])
+    return profile.approx_column_cardinality(pooled, FEATURES, ["id_code", "target", "is_train"])
 
 
 def low_cardinality_columns(spark: SparkSession, base: str) -> DataFrame:
