@@ -35,10 +35,10 @@ TABLES = ["train_rows", "test_rows", "submission_template", "run_predictions", "
 
 
 def _cell(v, digits):
-    if isinstance(v, np.ndarray) and v.ndim == 0:
-        v = v.item()
     if v is np.ma.masked:
         return None
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v):
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
