@@ -90,3 +90,16 @@ def test_group_agg_names_and_median(spark):
     out = groups.group_agg(df, "k", {"x": ["min", "median", "std"]}).orderBy("k").collect()
     assert out[0].x_k_median == 2.0 and out[0].x_k_min == 1.0 and abs(out[0].x_k_std - math.sqrt(2)) < 1e-12
     assert out[1].x_k_std is None and len(out) == 2
+
+
+def test_csv_read_round_trip(spark, tmp_path):
+    from wideframe.sources.files import raw_schema, read_csv, stage
+    feats = ["var_0", "var_1"]
+    # Made-up raw rows, including a missing feature and a missing label.
+    rows = [("train_0", 1, 0.5, None), ("train_1", None, -2.25, 7.0)]
+    df = spark.createDataFrame(rows, raw_schema(True, feats, timestamps=False))
+    df.write.option("header", True).csv(str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), True, feats, timestamps=False)
+    assert sorted(back.collect()) == sorted(df.collect())
+    staged = stage(back, str(tmp_path / "staged"))
+    assert sorted(staged.collect()) == sorted(df.collect())

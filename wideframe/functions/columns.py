@@ -37,3 +37,9 @@ def one_row(df: DataFrame) -> dict:
 def explode_structs(df: DataFrame, keep: Sequence[str], structs: Sequence[Column]) -> DataFrame:
     """One output row per struct: ``keep`` columns plus the struct's fields."""
     return df.select(*keep, F.explode(F.array(*structs)).alias("_s")).select(*keep, "_s.*")
+
+
+def feature_columns(df: DataFrame, deny: Sequence[str] = ("id_code", "target", "is_train")) -> list[str]:
+    """All columns but a deny-list, in schema order (never set order)."""
+    deny = set(deny)
+    return [c for c in df.columns if c not in deny]
