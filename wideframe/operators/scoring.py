@@ -112,7 +112,8 @@ def coverage_counts(scores_raw: DataFrame, runs: DataFrame, train_ids: DataFrame
     slots = reps.join(kinds, "run_id")
     ids = (train_ids.select("id_code", F.explode(F.array(F.lit("oof"), F.lit("in_fold"))).alias("kind"))
            .unionByName(test_ids.select("id_code", F.lit("test").alias("kind"))))
-    expected = slots.join(ids, "kind").withColumn("_exp", F.lit(True))
+    # slots: runs x repeats x kinds, bounded by the runs table; broadcast so ids are never shuffled by kind
+    expected = ids.join(F.broadcast(slots), "kind").withColumn("_exp", F.lit(True))
     j = expected.join(latest, RUN_KEY + ["id_code"], "full_outer")
     exp, has = F.col("_exp").isNotNull(), F.col("_has").isNotNull()
     counts = j.groupBy(*RUN_KEY).agg(
