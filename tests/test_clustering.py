@@ -1,4 +1,4 @@
-"""DBSCAN against a brute-force reference on a small made-up point set."""
+"""DBSCAN against a brute-force implementation on a small made-up point set."""
 
 import numpy as np
 import pandas as pd

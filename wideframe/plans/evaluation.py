@@ -16,7 +16,7 @@ from wideframe.sources.sinks import write_csv, write_json_rows
 from wideframe.plans import sqlparts as _q
 from wideframe.sources.tables import FEATURES, read_table
 
-REFERENCE_RUN, REFERENCE_REPEAT = 1001, 0
+BASE_RUN, BASE_REPEAT = 1001, 0
 
 
 def _run_ids(runs: DataFrame) -> list[int]:
@@ -33,7 +33,7 @@ def _test_submission(spark: SparkSession, base: str, ids: DataFrame, run_id: int
     return ids.join(scores, "id_code", "left").select("id_code", F.col("target").cast("double"))
 
 
-def submission_by_id(spark: SparkSession, base: str, run_id: int = REFERENCE_RUN, repeat: int = REFERENCE_REPEAT,
+def submission_by_id(spark: SparkSession, base: str, run_id: int = BASE_RUN, repeat: int = BASE_REPEAT,
                      out: str | None = None) -> DataFrame:
     """One run's latest test scores paired with the current test ids, written as ``id_code,target`` CSV."""
     ids = current_table(spark, base, TEST, features=[], with_target=False).select("id_code")
@@ -42,8 +42,8 @@ def submission_by_id(spark: SparkSession, base: str, run_id: int = REFERENCE_RUN
     return spark.read.csv(path, header=True, schema="id_code string, target double")
 
 
-def submission_from_template(spark: SparkSession, base: str, run_id: int = REFERENCE_RUN,
-                             repeat: int = REFERENCE_REPEAT, out: str | None = None) -> DataFrame:
+def submission_from_template(spark: SparkSession, base: str, run_id: int = BASE_RUN,
+                             repeat: int = BASE_REPEAT, out: str | None = None) -> DataFrame:
     """The submission template with its target replaced by one run's latest test scores."""
     ids = read_table(spark, base, "submission_template").select("id_code")
     sub = _test_submission(spark, base, ids, run_id, repeat)
@@ -62,14 +62,14 @@ def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _error_labels(spark: SparkSession, base: str) -> DataFrame:
-    """``id_code, label``: target minus the reference run's latest oof score."""
-    oof = run_scores(spark, base, REFERENCE_RUN, REFERENCE_REPEAT, "oof")
+    """``id_code, label``: target minus the base run's latest oof score."""
+    oof = run_scores(spark, base, BASE_RUN, BASE_REPEAT, "oof")
     return labels(spark, base).join(oof, "id_code").select(
         "id_code", (F.col("target") - F.col("prediction")).alias("label"))
 
 
 def mean_squared_error(spark: SparkSession, base: str) -> DataFrame:
-    """Oof and in-fold MSE of regression runs that predict the reference run's error."""
+    """Oof and in-fold MSE of regression runs that predict the base run's error."""
     ids = _run_ids(regression_runs(spark, base))
     pred = latest_scores(spark, base, F.col("run_id").isin(ids) & F.col("kind").isin("oof", "in_fold"))
     return scoring.mean_squared_error(pred, _error_labels(spark, base))
@@ -102,54 +102,54 @@ def oof_coverage(spark: SparkSession, base: str) -> DataFrame:
     return scoring.coverage_counts(raw, read_table(spark, base, "runs"), tr, te)
 
 
-def _reference_residuals(spark: SparkSession, base: str) -> DataFrame:
-    oof = run_scores(spark, base, REFERENCE_RUN, REFERENCE_REPEAT, "oof")
+def _base_residuals(spark: SparkSession, base: str) -> DataFrame:
+    oof = run_scores(spark, base, BASE_RUN, BASE_REPEAT, "oof")
     return errors.residuals(oof, labels(spark, base))
 
 
 def residuals(spark: SparkSession, base: str) -> DataFrame:
-    """The reference run's oof score per labelled row with signed, absolute error and missed-positive flag."""
-    return _reference_residuals(spark, base)
+    """The base run's oof score per labelled row with signed, absolute error and missed-positive flag."""
+    return _base_residuals(spark, base)
 
 
 def hard_example_strata(spark: SparkSession, base: str) -> DataFrame:
-    """Stratum 1 for positives and rows the reference run missed by more than 0.6."""
-    oof = run_scores(spark, base, REFERENCE_RUN, REFERENCE_REPEAT, "oof")
+    """Stratum 1 for positives and rows the base run missed by more than 0.6."""
+    oof = run_scores(spark, base, BASE_RUN, BASE_REPEAT, "oof")
     return errors.hard_example_strata(oof, labels(spark, base))
 
 
 def trimmed_auc(spark: SparkSession, base: str) -> DataFrame:
-    """The reference run's oof AUC without missed positives, and how many were removed."""
-    oof = run_scores(spark, base, REFERENCE_RUN, REFERENCE_REPEAT, "oof")
+    """The base run's oof AUC without missed positives, and how many were removed."""
+    oof = run_scores(spark, base, BASE_RUN, BASE_REPEAT, "oof")
     pairs = oof.join(labels(spark, base), "id_code").select(
-        F.lit(REFERENCE_RUN).cast("long").alias("run_id"), F.lit(REFERENCE_REPEAT).alias("repeat"),
+        F.lit(BASE_RUN).cast("long").alias("run_id"), F.lit(BASE_REPEAT).alias("repeat"),
         "prediction", "target")
     return errors.trimmed_auc(pairs, ["run_id", "repeat"])
 
 
 def worst_errors_per_class(spark: SparkSession, base: str) -> DataFrame:
-    """The five rows of each class with the largest absolute oof error of the reference run."""
-    return errors.worst_errors(_reference_residuals(spark, base), 5)
+    """The five rows of each class with the largest absolute oof error of the base run."""
+    return errors.worst_errors(_base_residuals(spark, base), 5)
 
 
 def histogram(spark: SparkSession, base: str) -> DataFrame:
-    """100-bin histogram of the reference run's absolute oof error."""
-    return errors.histogram(_reference_residuals(spark, base), "abs_error", 100)
+    """100-bin histogram of the base run's absolute oof error."""
+    return errors.histogram(_base_residuals(spark, base), "abs_error", 100)
 
 
 def class_density(spark: SparkSession, base: str) -> DataFrame:
-    """Kernel density of the reference run's absolute oof error per class."""
-    return errors.class_density(_reference_residuals(spark, base), "abs_error", "target", 100)
+    """Kernel density of the base run's absolute oof error per class."""
+    return errors.class_density(_base_residuals(spark, base), "abs_error", "target", 100)
 
 
 def postprocess_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """The reference run's oof scores clipped, rounded and thresholded; null stays null."""
-    return errors.postprocess(run_scores(spark, base, REFERENCE_RUN, REFERENCE_REPEAT, "oof"))
+    """The base run's oof scores clipped, rounded and thresholded; null stays null."""
+    return errors.postprocess(run_scores(spark, base, BASE_RUN, BASE_REPEAT, "oof"))
 
 
 def top_correlated(spark: SparkSession, base: str) -> DataFrame:
-    """The 20 columns most correlated with the reference run's oof error."""
-    res = _reference_residuals(spark, base).where(F.col("oof_pred").isNotNull())
+    """The 20 columns most correlated with the base run's oof error."""
+    res = _base_residuals(spark, base).where(F.col("oof_pred").isNotNull())
     cur = current_table(spark, base, TRAIN).drop("target")
     table = res.join(cur, "id_code")
     cands = [*FEATURES, "target", "oof_pred", "error", "abs_error"]
@@ -199,8 +199,8 @@ def run_artifacts(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 
 def pinned_training_sets(spark: SparkSession, base: str) -> DataFrame:
-    """Each fold's training ids of the reference run, with hard rows pinned into every fold."""
-    oof = run_scores(spark, base, REFERENCE_RUN, REFERENCE_REPEAT, "oof")
+    """Each fold's training ids of the base run, with hard rows pinned into every fold."""
+    oof = run_scores(spark, base, BASE_RUN, BASE_REPEAT, "oof")
     return folds.pinned_training_sets(oof, labels(spark, base), 0.99)
 
 
