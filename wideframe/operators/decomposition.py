@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideframe.functions.columns import one_row
+from wideframe.operators.profile import collect_stats
 
 
 @dataclass
@@ -40,10 +41,9 @@ def _centred_vectors(df: DataFrame, features: Sequence[str], means: np.ndarray,
 def fit_pca(df: DataFrame, features: Sequence[str], k: int = 50) -> PcaFit:
     """Centred, unscaled PCA; each component signed so its largest-magnitude loading is positive."""
     features = list(features)
-    stats = one_row(df.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"{c}__m") for c in features],
-                           *[F.var_samp(c).alias(f"{c}__v") for c in features]))
-    means = np.array([stats[f"{c}__m"] or 0.0 for c in features])
-    total = float(sum(stats[f"{c}__v"] or 0.0 for c in features))
+    stats = collect_stats(df, features, {"n": lambda x: F.count(F.lit(1)), "m": F.avg, "v": F.var_samp})
+    means = np.array([stats[c]["m"] or 0.0 for c in features])
+    total = float(sum(stats[c]["v"] or 0.0 for c in features))
     model = PCA(k=k, inputCol="_x", outputCol="_pc").fit(_centred_vectors(df, features, means, []))
     comps = model.pc.toArray().copy()
     signs = np.ones(comps.shape[1])
@@ -52,7 +52,7 @@ def fit_pca(df: DataFrame, features: Sequence[str], k: int = 50) -> PcaFit:
         if comps[j, i] < 0:
             signs[i] = -1.0
     ratios = np.array(model.explainedVariance.toArray())
-    return PcaFit(means, signs, comps * signs, ratios * total, total, int(stats["_n"]), model)
+    return PcaFit(means, signs, comps * signs, ratios * total, total, int(stats[features[0]]["n"]), model)
 
 
 def project(df: DataFrame, fit: PcaFit, features: Sequence[str], keep: Sequence[str], prefix: str = "pc_") -> DataFrame:
