@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wideframe.llm import jaccard, packing
+from wideframe.llm import jaccard, language, packing, passages, quality
 from wideframe.sources.tables import read_table
 
 
@@ -17,3 +18,25 @@ def pack_corpus(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """Class of near-duplicates of every document: 5-word shingles, similarity of 0.75 or more."""
     return jaccard.near_duplicates(read_table(spark, base, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Texts of all documents without passages that an earlier document or line has, and where those stood."""
+    return passages.remove_repeats(read_table(spark, base, "documents")).select("doc_id", "text", "removed")
+
+
+def judge_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality measurements, failed rules and verdict of every document."""
+    entries = quality.ledger(read_table(spark, base, "documents").select("doc_id", "text"))
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality.passes(quality.POLICIES["basic"])).alias("base_failed"),
+        quality.passes(quality.POLICIES["full"]).alias("kept"), "failed")
+
+
+def identify_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out from learning."""
+    docs = read_table(spark, base, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
+    model = language.fit_languages(docs.where("not held_out"))
+    return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
