@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideframe.llm import jaccard, language, packing, passages, quality
+from wideframe.llm import jaccard, language, likelihood, packing, passages, quality, search, urls
 from wideframe.sources.tables import read_table
 
 
@@ -40,3 +40,27 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
     model = language.fit_languages(docs.where("not held_out"))
     return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+#: Which hosts and paths are allowed or blocked by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict on the URL of every page, by rule or by the models learned from the rules."""
+    pages = urls.judge_urls(read_table(spark, base, "pages").select("page_id", "url"), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, base, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("vector"))
+    found = search.top_products(vectors.where("id % 50 = 0"), vectors)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long"))
+
+
+def score_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return likelihood.score_texts(read_table(spark, base, "documents").withColumn("held_out", held_out))
