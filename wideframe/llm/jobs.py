@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideframe.llm import jaccard, language, likelihood, packing, passages, quality, search, urls
+from wideframe.llm import (jaccard, language, likelihood, packing, passages, pieces, quality, search, shards,
+                           urls)
 from wideframe.sources.tables import read_table
 
 
@@ -64,3 +65,13 @@ def score_corpus(spark: SparkSession, base: str) -> DataFrame:
     """Log10 probability of every document; a tenth of the documents is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return likelihood.score_texts(read_table(spark, base, "documents").withColumn("held_out", held_out))
+
+
+def encode_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document."""
+    return pieces.encode_texts(read_table(spark, base, "documents"))
+
+
+def shard_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as binary shards of shuffled 2048-token sequences."""
+    return shards.training_shards(read_table(spark, base, "documents"), key=20_240_601)
