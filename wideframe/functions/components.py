@@ -23,13 +23,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     live = cut_lineage(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).distinct())
     nodes = cut_lineage(live.select(F.col("a").alias("node")).union(live.select("b")).distinct()
                         .withColumn("label", F.col("node")))
-    live, k = live.where("a <> b"), 0
+    live = live.where("a <> b")
     while not live.isEmpty():
-        k += 1
         both = live.union(live.select("b", "a"))
 
         def order(c: str) -> F.Column:
-            return F.struct(F.xxhash64(c, F.lit(k)).alias("h"), F.col(c).alias("v"))
+            return F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("v"))
 
         into = cut_lineage(both.groupBy("a").agg(F.least(F.min(order("b")), order("a"))["v"].alias("into")))
         of_a, of_b = (into.select(F.col("a").alias(c), F.col("into").alias(f"to_{c}")) for c in "ab")
