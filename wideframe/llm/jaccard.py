@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideframe.functions.components import connected_components
-from wideframe.llm.staging import staged
+from wideframe.llm.staging import discard, staged
 from wideframe.llm.words import mix, shingles
 
 #: Blocks that are sent together, documents compared in one task with as many
@@ -71,6 +71,18 @@ def _blocks(own: np.ndarray, band: int, percent: int) -> np.ndarray:
     return mix(np.bitwise_xor.reduceat(mix(spread[order]), starts) + mix(block[starts] + salt))
 
 
+def _short(blocks: np.ndarray) -> bytes:
+    """The lower 48 bits of each number; with the bucket, enough to tell blocks apart."""
+    return blocks.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long(raw: bytes) -> np.ndarray:
+    """What :func:`_short` packed."""
+    wide = np.zeros((len(raw) // 6, 8), dtype=np.uint8)
+    wide[:, :6] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def _sketch(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
     """A row for each document (``doc_id``, ``n``, ``fingerprint``), and rows that carry blocks of many documents.
 
@@ -87,17 +99,17 @@ def _sketch(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFram
     def packed(held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         blocks = np.concatenate([h[2] for h in held])
         owner = np.repeat(np.arange(len(held)), [len(h[2]) for h in held])
-        bucket = (blocks >> np.uint64(32)) % np.uint64(buckets)
+        bucket = (blocks >> np.uint64(48)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         sets = np.array([h[0] for h in held], dtype=np.int64)
         terms = np.array([h[1] for h in held], dtype=np.int64)
-        bucket, owner, blocks = bucket[order], owner[order], blocks[order].astype(np.uint32)
+        bucket, owner, blocks = bucket[order], owner[order], blocks[order]
         cuts = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
         rows = []
         for i, j in zip(cuts, cuts[1:]):
             own, counts = np.unique(owner[i:j], return_counts=True)
             rows.append((None, None, None, int(bucket[i]), sets[own].tobytes(), terms[own].tobytes(),
-                         counts.astype(np.int32).tobytes(), blocks[i:j].tobytes()))
+                         counts.astype(np.int32).tobytes(), _short(blocks[i:j])))
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +148,7 @@ def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
     counts, sets, terms = (np.frombuffer(b"".join(bucket[c]), dtype=kind)
                            for c, kind in (("counts", np.int32), ("sets", np.int64), ("terms", np.int64)))
     sets, terms = np.repeat(sets, counts), np.repeat(terms, counts)
-    blocks = np.frombuffer(b"".join(bucket["blocks"]), dtype=np.uint32)
+    blocks = _long(b"".join(bucket["blocks"]))
 
     def keep(which: np.ndarray) -> None:
         nonlocal sets, terms, blocks
@@ -150,7 +162,7 @@ def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"fingerprint": [], "terms": [], "keys": []})
     keep(np.lexsort((terms, sets)))
     starts = np.flatnonzero(np.r_[True, (sets[1:] != sets[:-1]) | (terms[1:] != terms[:-1])])
-    keys = blocks.astype(np.int64) | (np.int64(bucket["bucket"].iloc[0]) << 32)
+    keys = mix(blocks + (np.uint64(bucket["bucket"].iloc[0]) << np.uint64(48))).view(np.int64)
     return pd.DataFrame({"fingerprint": sets[starts], "terms": terms[starts], "keys": np.split(keys, starts[1:])})
 
 
@@ -191,8 +203,8 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
     more than ``GROUP_DOCS`` sets is dealt into parts, and each two parts are
     compared in a task of their own; small clusters share tasks.
     """
-    n = members.count()
-    ids = members.select("doc_id")
+    ids = staged(members.select("doc_id").distinct(), "member-ids")
+    n = ids.count()
     docs = docs.join(F.broadcast(ids) if n <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,18 +247,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     if not 70 <= percent <= 100:
         raise ValueError("percent must be from 70 to 100: below, similar sets may share no block")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketched = staged(_sketch(docs, width, percent, 64 + 4 * docs.rdd.getNumPartitions()), "sketches")
-    stats = sketched.where("n is not null").select("doc_id", "n", "fingerprint")
+    sketched = staged(_sketch(docs, width, percent, 16 + 2 * docs.rdd.getNumPartitions()), "sketches")
+    stats = staged(sketched.where("n is not null").select("doc_id", "n", "fingerprint"), "set-sizes")
     sets = staged(stats.where("n > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "sets")
     shared = (sketched.where("bucket is not null").select("bucket", "sets", "terms", "counts", "blocks")
               .groupBy("bucket").applyInPandas(_shared, "fingerprint long, terms long, keys array<long>")
               .groupBy("fingerprint", "terms").agg(F.flatten(F.collect_list("keys")).alias("keys"))
               .where("size(keys) >= (terms & 4294967295)"))
-    entries = staged(shared.select("fingerprint", F.explode("keys").alias("key")), "shared-blocks")
-    first = staged(entries.groupBy("key").agg(F.min("fingerprint").alias("first")), "first-of-block")
-    clusters = connected_components(entries.join(first, "key").where("first <> fingerprint"), "first", "fingerprint")
-    members = staged(clusters.select(F.col("node").alias("fingerprint"), F.col("component").alias("cluster"))
-                     .join(sets, "fingerprint"), "members")
+    # A set in two bands is two nodes: sets of very different sizes never meet in a cluster.
+    shared = staged(shared.select("fingerprint", F.expr("xxhash64(fingerprint, terms >> 32)").alias("node"), "keys"),
+                    "shared-blocks")
+    discard(sketched)  # the largest table here, and no longer needed
+    entries = shared.select("node", F.explode("keys").alias("key"))
+    first = staged(entries.groupBy("key").agg(F.min("node").alias("first")), "first-of-block")
+    clusters = connected_components(entries.join(first, "key").where("first <> node"), "first", "node")
+    members = staged(clusters.select("node", F.col("component").alias("cluster"))
+                     .join(shared.select("node", "fingerprint"), "node").drop("node").join(sets, "fingerprint"), "members")
     links = staged(_links(docs, members, width, percent), "links")
     classes = connected_components(links)
     of_set = (sets.join(classes, sets["fingerprint"] == classes["node"], "left")

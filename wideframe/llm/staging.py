@@ -19,3 +19,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/llm-staged/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`staged` wrote in this run and that nothing reads any more."""
+    spark = table.sparkSession
+    folders = {f.rpartition("/")[0] for f in table.inputFiles()}
+    for folder in folders:
+        if "/llm-staged/" in folder:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
