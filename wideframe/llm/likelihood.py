@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,21 +100,23 @@ def _count_words(docs: DataFrame) -> DataFrame:
     """Each different word with its count in training documents and in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        train, held = Counter(), Counter()
+
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array([n[0] for n in own.values()], pa.int64()),
-                                               pa.array([n[1] for n in own.values()], pa.int64())], names=["word", "n", "n_all"])
+            words = list(train.keys() | held.keys())
+            n = [train[w] for w in words]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.binary()), pa.array(n, pa.int64()), pa.array([k + held[w] for k, w in zip(n, words)], pa.int64())],
+                names=["word", "n", "n_all"])
 
-        own: dict[bytes, list[int]] = defaultdict(lambda: [0, 0])
         for batch in batches:
             for text, held_out in zip(batch.column(0), batch.column(1).to_pylist()):
-                for w in words_of(text.as_py()):
-                    n = own[w]
-                    n[1] += 1
-                    n[0] += not held_out
-            if len(own) > TASK_WORDS:
+                (held if held_out else train).update(words_of(text.as_py()))
+            if len(train) + len(held) > TASK_WORDS:
                 yield rows()
-                own.clear()
-        if own:
+                train.clear()
+                held.clear()
+        if train or held:
             yield rows()
 
     return (docs.select("text", "held_out").mapInArrow(count, "word binary, n long, n_all long")
