@@ -43,3 +43,8 @@ def feature_columns(df: DataFrame, deny: Sequence[str] = ("id_code", "target", "
     """All columns but a deny-list, in schema order (never set order)."""
     deny = set(deny)
     return [c for c in df.columns if c not in deny]
+
+
+def utc_date(column: str) -> Column:
+    """Date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86_400).cast("int"))

@@ -190,11 +190,12 @@ def run_artifacts(spark: SparkSession, base: str, out: str | None = None) -> Dat
     preds = latest_scores(spark, base, F.col("run_id").isin(ids) & F.col("kind").isin("oof", "test"))
     names = spark.createDataFrame(rows, named.schema).select("run_id", "repeat", "artifact_name")
     preds.join(F.broadcast(names), ["run_id", "repeat"]) \
-        .write.mode("overwrite").partitionBy("artifact_name", "kind").parquet(f"{out}/predictions")
+        .write.mode("overwrite").partitionBy("run_id", "repeat").parquet(f"{out}/predictions")
     params = read_table(spark, base, "runs").where(F.col("run_id").isin(ids)).select("run_id", "params").collect()
     by_run = {r["run_id"]: json.loads(r["params"]) for r in params}
-    write_json_rows(spark, [dict(artifact_name=r["artifact_name"], run_id=r["run_id"], repeat=r["repeat"],
-                                 params=by_run.get(r["run_id"])) for r in rows], out, "params")
+    for r in rows:
+        write_json_rows(spark, [dict(artifact_name=r["artifact_name"], run_id=r["run_id"], repeat=r["repeat"],
+                                     params=by_run.get(r["run_id"]))], f"{out}/{r['artifact_name']}", "params")
     return spark.createDataFrame(rows, named.schema)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wideframe.functions.columns import utc_date
 from wideframe.operators.profile import apply_downcast, downcast_plan
 from wideframe.session import work_folder
 from wideframe.sources.current import (TEST, TRAIN, as_feature_array, clean, current_rows as _current_rows,
@@ -103,7 +104,7 @@ def _landing_rows(spark: SparkSession, base: str) -> DataFrame:
     te = read_table(spark, base, TEST).select("id_code", F.lit(0).alias("is_train"),
                                               F.lit(None).cast("int").alias("target"),
                                               "snapshot_at", "loaded_at", *[clean(c).alias(c) for c in FEATURES])
-    return tr.unionByName(te).withColumn("load_date", F.to_date("loaded_at"))
+    return tr.unionByName(te).withColumn("load_date", utc_date("loaded_at"))
 
 
 def merge_batch(staged: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wideframe.functions.columns import utc_date
 from wideframe.operators import trees
 from wideframe.plans.landing import merge_batch
 from wideframe.sources.current import as_feature_array, clean, latest_per_key
@@ -94,8 +95,8 @@ def _flagged(stream: DataFrame, source: str) -> DataFrame:
 
 def snapshot_counts_merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """State keyed by (source, day, id, snapshot): rows and late rows seen so far."""
-    late = (F.col("loaded_at").cast("long") - F.col("snapshot_at").cast("long")) > 86400
-    inc = batch.groupBy("source", F.to_date("snapshot_at").alias("snapshot_date"), "id_code", "snapshot_at").agg(
+    late = F.expr("loaded_at > snapshot_at + interval 24 hours")
+    inc = batch.groupBy("source", utc_date("snapshot_at").alias("snapshot_date"), "id_code", "snapshot_at").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"))
     if state is not None:
         inc = state.unionByName(inc)
