@@ -90,6 +90,38 @@ def test_repeated_passages_go_but_the_first(spark):
     assert rows[2]["text"] == "Before it. Short." and rows[3]["text"] is None and rows[4]["text"] == ""
 
 
+def test_passages_inside_sentences_go_from_first_to_last_word(spark):
+    r = random.Random(8)
+    make = lambda n: " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(n))  # made-up words
+    found = {50: make(50), 51: make(51), 400: make(400)}
+    texts = [f"{make(30)} {p} {make(30)}" for p in found.values()] + [make(20) + " " + make(49)]
+    rest = [(make(n), make(n)) for n in (1, 7, 90)]
+    texts += [f"{a} {p.upper()}\t{b}" for (a, b), p in zip(rest, found.values())]
+    twice = make(60)
+    texts += [" ".join(texts[3].split()[20:]) + " other", f"{twice} and {twice} end", "a b " * 100]
+    rows = {x["doc_id"]: x for x in passages.remove_repeats(table(spark, texts)).collect()}
+    assert all(rows[i]["text"] == texts[i] and not rows[i]["removed"] for i in (0, 1, 2, 3, 7))
+    for i, ((a, b), p) in enumerate(zip(rest, found.values()), 4):
+        assert rows[i]["text"] == f"{a} {b}"
+        assert [(x["start"], x["end"]) for x in rows[i]["removed"]] == [(len(a) + 1, len(a) + len(p) + 2)]
+    assert rows[8]["text"] == f"{twice} and end" and rows[9]["text"] == "a b " * 25
+
+
+def test_removed_runs_are_those_of_brute_force(spark, texts):
+    texts = [" ".join((t or "").split()) for t in texts]
+    first, want = {}, []
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        gone = set()
+        for q in range(len(words) - 49):
+            at = first.setdefault(tuple(words[q:q + 50]), (i, q))
+            if at[0] < i or at[1] + 50 <= q:
+                gone.update(range(q, q + 50))
+        want.append(" ".join(w for k, w in enumerate(text.split()) if k not in gone))
+    found = {r["doc_id"]: r["text"] for r in passages.remove_repeats(table(spark, texts), min_words=10**6).collect()}
+    assert [found[i].strip() for i in range(len(texts))] == want
+
+
 def test_quality_measurements_and_ablation(spark):
     good = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     rows = quality.ledger(table(spark, [good, "a b c d e f g h " * 5, "same line here\n" * 30, None, "#$ " * 40 + good]))
