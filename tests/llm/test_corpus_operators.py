@@ -138,6 +138,8 @@ def test_languages_are_told_apart_on_unseen_words(spark):
     make = lambda letters: " ".join("".join(r.choices(letters, k=6)) for _ in range(30))
     texts = [make("abcde") if i % 2 else make("vwxyz") for i in range(60)]
     model = language.fit_languages(table(spark, texts, {i: "ab" if i % 2 else "vz" for i in range(40)}))
+    run = "".join(r.choices("vwxyz", k=60)) + "".join(r.choices("abcde", k=30_000))  # made up: one word, as in text without spaces
+    assert model.predict(run)[0] == "ab"
     docs = table(spark, texts + [None, "12 34"])
     found = {x["doc_id"]: (x["lang_pred"], x["lang_score"]) for x in language.identify(docs, model).collect()}
     assert all(found[i][0] == ("ab" if i % 2 else "vz") for i in range(60))

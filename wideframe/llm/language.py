@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of n-grams, and what a term is counted with where it was not seen.
 GRAMS, SMOOTHING = (5, 4, 3, 2, 1), 0.1
 
-#: Unseen words whose scores a worker remembers.
-MEMO_WORDS = 200_000
+#: Unseen words whose scores a worker remembers, and their greatest length.
+MEMO_WORDS, MEMO_LETTERS = 200_000, 60
+
+#: n-grams looked up together: text without spaces can be one very long word.
+PIECE = 10_000
 
 
 def letters_of(text: str | None) -> list[str]:
@@ -33,10 +37,10 @@ def letters_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def grams_of(word: str, n: int) -> list[str]:
+def grams_of(word: str, n: int) -> Iterator[str]:
     """Character n-grams of a word with its borders marked; single letters without."""
     word = f"<{word}>" if n > 1 else word
-    return [word[i:i + n] for i in range(len(word) - n + 1)]
+    return (word[i:i + n] for i in range(len(word) - n + 1))
 
 
 @dataclass
@@ -55,11 +59,14 @@ class LanguageModel:
         if (own := self._memo.get(word)) is None:
             own = np.zeros(len(self.languages))
             for n in GRAMS:
-                rows = [r for g in grams_of(word[:60], n) if (r := self.terms[n].get(g)) is not None]
-                if rows:
-                    own = self.scores[rows].mean(axis=0)
+                known, grams = 0, grams_of(word, n)
+                while rows := list(islice((r for g in grams if (r := self.terms[n].get(g)) is not None), PIECE)):
+                    own += self.scores[rows].sum(axis=0)
+                    known += len(rows)
+                if known:
+                    own /= known
                     break
-            if len(self._memo) < MEMO_WORDS:
+            if len(word) <= MEMO_LETTERS and len(self._memo) < MEMO_WORDS:
                 self._memo[word] = own
         return own
 
