@@ -184,6 +184,13 @@ def test_search_is_exact(spark):
         assert found[q] == [(i, -s) for s, i in every]
 
 
+def test_search_counts_repeated_rows_once(spark):
+    vectors = [(i, [float(i), 1.0]) for i in range(12)]
+    df = spark.createDataFrame(vectors + vectors[8:] * 2, "id long, vector array<double>")
+    found = search.top_products(df.where("id >= 10"), df, 5).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["id"]) for r in found] == [(10, i) for i in (11, 9, 8, 7, 6)] + [(11, i) for i in (10, 9, 8, 7, 6)]
+
+
 def test_lattice_sums_all_segmentations():
     lattice = likelihood.Lattice({"▁": -1.0, "a": -2.0, "b": -2.5, "ab": -1.5, "▁a": -3.0})
     want = np.log(np.exp(-1 - 2 - 2.5) + np.exp(-1 - 1.5) + np.exp(-3 - 2.5))

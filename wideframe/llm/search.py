@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 STEP, BLOCK = 8, 8_192
 
 
-def best_of(query: np.ndarray, columns: np.ndarray, rest: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and products of the ``k`` best columns, ties to smaller ids.
+def best_of(query: np.ndarray, columns: np.ndarray, rest: np.ndarray, ids: np.ndarray, k: int,
+            own: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and products of the ``k`` best columns with other ids than ``own``, ties to smaller ids.
 
     ``columns`` has a row for each dimension; ``rest[s]`` has the length of
     each column's remainder from dimension ``s * STEP`` on.
     """
-    alive, total = np.arange(columns.shape[1]), np.zeros(columns.shape[1])
+    alive = np.flatnonzero(ids != own)
+    total = np.zeros(len(alive))
     for s, at in enumerate(range(0, len(query), STEP)):
         part = columns[at:at + STEP]
         total = total + query[at:at + STEP] @ (part if len(alive) == part.shape[1] else part[:, alive])
@@ -59,7 +61,8 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataF
     """For each query the ``k`` candidates with the largest inner products: ``query_id``, ``rank``, ``id``, ``score``.
 
     Both tables have ``id`` and ``vector``.  A candidate with the query's own
-    id is left out; ties go to smaller ids; vectors that are null, empty or
+    id is left out; ties go to smaller ids.  Repeated rows count once: where an
+    id has several vectors, on either side, the largest product stands.  Vectors that are null, empty or
     hold null or non-finite values take no part, and vectors only meet others
     of their dimension.  Products of whole numbers are exact up to 2^53.
     """
@@ -73,10 +76,11 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataF
                 ids = np.frombuffer(c_ids, dtype=np.int64)
                 columns = np.ascontiguousarray(np.frombuffer(c_values).reshape(-1, dim).T)
                 rest = np.sqrt(np.array([(columns[at:] ** 2).sum(axis=0) for at in range(0, dim, STEP)]))
+                most = int(np.unique(ids, return_counts=True)[1].max())  # rows of one id
                 found = []
                 for q, query in zip(np.frombuffer(q_ids, dtype=np.int64), np.frombuffer(q_values).reshape(-1, dim)):
-                    at, score = best_of(query, columns, rest, ids, k + 1)
-                    found.append(pd.DataFrame({"query_id": q, "id": ids[at], "score": score})[ids[at] != q][:k])
+                    at, score = best_of(query, columns, rest, ids, k * most, q)
+                    found.append(pd.DataFrame({"query_id": q, "id": ids[at], "score": score}).drop_duplicates("id")[:k])
                 yield pd.concat(found)
 
     # Every block of queries against every block of candidates is the search itself: rows are packed by thousands.
@@ -84,4 +88,5 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataF
     pairs = _packed(valid(candidates), "c").join(blocks, "dim").select("dim", "q_ids", "q_values", "c_ids", "c_values")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (pairs.mapInPandas(compare, "query_id long, id long, score double")
+            .groupBy("query_id", "id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score"))
