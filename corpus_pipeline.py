@@ -35,12 +35,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates; repeated rows count once."""
-    classes = staged(jaccard.near_duplicates(docs), "classes")
-    others = staged(classes.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    repeated = classes.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """The document with the smallest id of each class of near-duplicates; rows equal in id and text count once.
+
+    Different texts under one id, or without an id, are documents of their own.
+    """
+    classes = staged(jaccard.document_classes(docs), "classes")
+    others = staged(classes.where("key <> class_key").select("key").distinct(), "near-duplicates")
+    kept = docs.withColumn("key", jaccard.document_key()).join(others, "key", "left_anti")
+    repeated = classes.where("key = class_key").groupBy("key").count().where("count > 1")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates(["key"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wideframe.llm import jaccard, language, likelihood, packing, passages, pieces, quality, search, shards, tokens, urls
 
 DOCS = "doc_id long, text string, lang string, removed string"
@@ -80,6 +81,18 @@ def test_near_duplicates_are_those_of_brute_force(spark, texts):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_documents_that_share_an_id_or_have_none_stay_unless_copied(spark):
+    r = random.Random(4)
+    one, two, three, four = ([f"w{r.random()}" for _ in range(80)] for _ in range(4))  # made-up words
+    near = lambda words: " ".join([*words[:-1], "changed"])
+    one_, two_, three_, four_ = (" ".join(w) for w in (one, two, three, four))
+    rows = [(1, one_), (1, one_), (1, two_), (2, near(one)), (2, three_), (None, three_), (None, four_), (None, near(four)), (None, near(two))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(x) for x in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(1, one_), (1, two_), (2, three_)} < set(kept)
+    assert len({(None, four_), (None, near(four))} & set(kept)) == 1
+
+
 def test_repeated_passages_go_but_the_first(spark):
     passage = "The first of these words is here. It is followed by some more words, as you see. And here is the end of it."
     rows = {r["doc_id"]: r for r in passages.remove_repeats(table(spark, [

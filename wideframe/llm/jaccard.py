@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wideframe.functions.components import connected_components
@@ -83,18 +83,23 @@ def _long(raw: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def document_key() -> Column:
+    """A number for each document: the same for rows equal in ``doc_id`` and ``text``, and only for them."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull(), "text")
+
+
 def _sketch(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
-    """A row for each document (``doc_id``, ``n``, ``fingerprint``), and rows that carry blocks of many documents.
+    """A row for each document (``doc_id``, ``key``, ``n``, ``fingerprint``), and rows that carry blocks of many documents.
 
     Of the latter, ``bucket`` says where the blocks meet; ``sets``, ``terms``,
     ``counts`` and ``blocks`` are packed arrays: the fingerprint of each set,
     its band and the blocks it shares at least with any similar set, how many
     of the blocks are its own, and the blocks.
     """
-    schema = ("doc_id long, n long, fingerprint long, bucket int, sets binary, terms binary, counts binary, "
+    schema = ("doc_id long, key long, n long, fingerprint long, bucket int, sets binary, terms binary, counts binary, "
               "blocks binary")
-    names = ["doc_id", "n", "fingerprint", "bucket", "sets", "terms", "counts", "blocks"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
+    names = ["doc_id", "key", "n", "fingerprint", "bucket", "sets", "terms", "counts", "blocks"]
+    kinds = [*[pa.int64()] * 4, pa.int32(), *[pa.binary()] * 4]
 
     def packed(held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         blocks = np.concatenate([h[2] for h in held])
@@ -108,7 +113,7 @@ def _sketch(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFram
         rows = []
         for i, j in zip(cuts, cuts[1:]):
             own, counts = np.unique(owner[i:j], return_counts=True)
-            rows.append((None, None, None, int(bucket[i]), sets[own].tobytes(), terms[own].tobytes(),
+            rows.append((None, None, None, None, int(bucket[i]), sets[own].tobytes(), terms[own].tobytes(),
                          counts.astype(np.int32).tobytes(), _short(blocks[i:j])))
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
@@ -118,7 +123,7 @@ def _sketch(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFram
         waiting = 0
         for batch in batches:
             sizes, prints = [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 own = shingles(text.as_py(), width)
                 fingerprint = _fingerprint(own)
                 sizes.append(len(own))
@@ -135,12 +140,12 @@ def _sketch(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFram
                     held, seen, waiting = [], set(), 0
             empty = [None] * len(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                 *(pa.array(empty, k) for k in kinds[3:])], names=names)
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
+                 *(pa.array(empty, k) for k in kinds[4:])], names=names)
         if held:
             yield packed(held)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
+    return docs.select("doc_id", "key", "text").mapInArrow(sketch, schema)
 
 
 def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -159,7 +164,7 @@ def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
     same = blocks[1:] == blocks[:-1]
     keep(np.r_[False, same] | np.r_[same, False])
     if not len(sets):
-        return pd.DataFrame({"fingerprint": [], "terms": [], "keys": []})
+        return pd.DataFrame({"fingerprint": [], "terms": [], "keys": []}, dtype=object)
     keep(np.lexsort((terms, sets)))
     starts = np.flatnonzero(np.r_[True, (sets[1:] != sets[:-1]) | (terms[1:] != terms[:-1])])
     keys = mix(blocks + (np.uint64(bucket["bucket"].iloc[0]) << np.uint64(48))).view(np.int64)
@@ -199,13 +204,13 @@ def links_between(sets: list[np.ndarray], names: list[int], side: np.ndarray, pe
 def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect the similar sets of each cluster.
 
-    ``members`` has ``fingerprint``, ``doc_id`` and ``cluster``.  A cluster of
+    ``members`` has ``fingerprint``, the ``key`` of a document with that set, and ``cluster``.  A cluster of
     more than ``GROUP_DOCS`` sets is dealt into parts, and each two parts are
     compared in a task of their own; small clusters share tasks.
     """
-    ids = staged(members.select("doc_id").distinct(), "member-ids")
+    ids = staged(members.select("key").distinct(), "member-keys")
     n = ids.count()
-    docs = docs.join(F.broadcast(ids) if n <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    docs = docs.join(F.broadcast(ids) if n <= BROADCAST_IDS else ids, "key", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,6 +239,11 @@ def _links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> Dat
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of :func:`document_classes`."""
+    return document_classes(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def document_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The class of near-duplicates of every document.
 
     Two documents link when their sets of ``width``-word shingles have at
@@ -241,15 +251,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     the smallest ``doc_id`` reachable by links.  ``n_shingles`` is the size of
     the set.  Texts with fewer words than ``width`` have one shingle, the
     whole text; null texts and texts without words have none and link with
-    nothing.  Repeated rows are one document each and give one row each;
-    other columns are ignored.
+    nothing.  Each row gives one row; other columns are ignored.
+
+    ``key`` is the :func:`document_key`, and ``class_key`` that of the document
+    with the smallest ``doc_id`` of the class, a null one after all others.
+    Documents are told apart by it where they share an id or have none.
     """
     if not 70 <= percent <= 100:
         raise ValueError("percent must be from 70 to 100: below, similar sets may share no block")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), "text")
     sketched = staged(_sketch(docs, width, percent, 16 + 2 * docs.rdd.getNumPartitions()), "sketches")
-    stats = staged(sketched.where("n is not null").select("doc_id", "n", "fingerprint"), "set-sizes")
-    sets = staged(stats.where("n > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "sets")
+    stats = staged(sketched.where("n is not null").select("doc_id", "key", "n", "fingerprint"), "set-sizes")
+    document = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
+    sets = staged(stats.where("n > 0").groupBy("fingerprint").agg(F.min(document).alias("least")), "sets")
     shared = (sketched.where("bucket is not null").select("bucket", "sets", "terms", "counts", "blocks")
               .groupBy("bucket").applyInPandas(_shared, "fingerprint long, terms long, keys array<long>")
               .groupBy("fingerprint", "terms").agg(F.flatten(F.collect_list("keys")).alias("keys"))
@@ -262,14 +276,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     first = staged(entries.groupBy("key").agg(F.min("node").alias("first")), "first-of-block")
     clusters = connected_components(entries.join(first, "key").where("first <> node"), "first", "node")
     members = staged(clusters.select("node", F.col("component").alias("cluster"))
-                     .join(shared.select("node", "fingerprint"), "node").drop("node").join(sets, "fingerprint"), "members")
+                     .join(shared.select("node", "fingerprint"), "node").drop("node").join(sets.select("fingerprint", "least.key"), "fingerprint"), "members")
     links = staged(_links(docs, members, width, percent), "links")
     classes = connected_components(links)
     of_set = (sets.join(classes, sets["fingerprint"] == classes["node"], "left")
-              .select("fingerprint", F.coalesce("component", "fingerprint").alias("class"), "doc_id"))
+              .select("fingerprint", F.coalesce("component", "fingerprint").alias("class"), "least"))
     of_set = staged(of_set, "classes")
-    least = of_set.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    named = staged(of_set.join(least, "class").select("fingerprint", "component_id"), "named-sets")
+    first = of_set.groupBy("class").agg(F.min("least").alias("first"))
+    named = staged(of_set.join(first, "class").select("fingerprint", F.col("first.doc_id").alias("component_id"),
+                                                      F.col("first.key").alias("class_key")), "named-sets")
     return (stats.join(named, "fingerprint", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "key", F.col("n").alias("n_shingles"),
+                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.when(F.col("n") > 0, F.col("class_key")).otherwise(F.col("key")).alias("class_key")))
