@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wideframe.llm import (jaccard, language, likelihood, packing, passages, pieces, quality, search, shards,
-                           urls)
+from wideframe.llm import (codes, jaccard, language, likelihood, packing, passages, pieces, quality, search, shards,
+                           substrings, urls)
 from wideframe.sources.tables import read_table
 
 
@@ -75,3 +75,22 @@ def encode_corpus(spark: SparkSession, base: str) -> DataFrame:
 def shard_corpus(spark: SparkSession, base: str) -> DataFrame:
     """All documents as binary shards of shuffled 2048-token sequences."""
     return shards.training_shards(read_table(spark, base, "documents"), key=20_240_601)
+
+
+def compress_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding as a code of eight entry numbers, with its error and that of all embeddings with its label."""
+    vectors = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    coded, books = codes.compress(vectors)
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    coded = coded.select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label")
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document has: lengths and a digest."""
+    docs = substrings.remove_repeated_strings(read_table(spark, base, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
