@@ -23,7 +23,13 @@ def grouped_auc(df: DataFrame, keys: Sequence[str], score: str, label: str,
              .select(*keys, F.col(score).cast("double").alias("_s"),
                      (F.col(label) == 1).cast("long").alias("_pos"),
                      (F.col(label) != 1).cast("long").alias("_neg")))
-    ranked = cumulative_before(pairs, keys, ["_s"], ["_pos", "_neg"], n_buckets)
+    return auc_of_counts(pairs, keys)
+
+
+def auc_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`grouped_auc` of rows that stand for ``_pos`` positives and ``_neg`` negatives with the score ``_s``."""
+    keys = list(keys)
+    ranked = cumulative_before(counts, keys, ["_s"], ["_pos", "_neg"])
     agg = ranked.groupBy(*keys).agg(
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
         F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_num"))
