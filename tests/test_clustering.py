@@ -51,3 +51,10 @@ def test_dbscan_matches_brute_force(spark):
         [(k, v[0], v[1]) for k, v in got.items()], "id_code string, cluster string, is_core boolean")).collect()
     noise = [r for r in summary if r.cluster is None]
     assert len(noise) == 1 and noise[0].n_border == sum(1 for v in exp.values() if v[0] is None)
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    df = spark.createDataFrame([(f"p{(i * 137) % 500:03d}", 0.1 * i, 0.0) for i in range(500)], "id_code string, x double, y double")
+    rows = dbscan(df, "id_code", ["x", "y"], eps=0.25, min_samples=5).collect()
+    assert len(rows) == 500 and {r.cluster for r in rows if r.is_core} == {min(r.id_code for r in rows if r.is_core)}
+    assert sum(r.is_core for r in rows) == 496 and all(r.cluster for r in rows)

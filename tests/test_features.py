@@ -79,7 +79,7 @@ def test_ks_statistic_example(spark):
 
 def test_curve_features_straight_line():
     res = curves.fit_sorted(np.arange(200, dtype=float))
-    integral, residual, *slopes, knots = res
+    integral, residual, *slopes, knots = res[0]
     assert abs(integral - 19800.5) < 1e-6 and residual < 1e-12 and knots == 0
     assert all(abs(s - 1) < 1e-9 for s in slopes)
 
@@ -103,3 +103,28 @@ def test_csv_read_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
     staged = stage(back, str(tmp_path / "staged"))
     assert sorted(staged.collect()) == sorted(df.collect())
+
+
+def test_curves_meet_their_budget_with_the_smoothest_spline():
+    rows = np.sort(np.random.default_rng(0).normal(size=(30, 40)) * 20, axis=1)
+    rows[0, -1] = 1e7
+    integral, residual, first, _, _, knots = curves.fit_sorted(rows, (10, 20, 500)).T
+    assert (residual <= 40 * (1 + 1e-9)).all() and np.allclose(residual[knots > 0], 40) and (knots > 0).sum() > 20
+    # The same spline from coefficients and a weight, by least squares.
+    x, shift = np.arange(40.0), np.arange(44) - 5
+    design, sixth = curves._bumps(x[:, None] - shift, 5), np.diff(np.eye(44), n=6, axis=0)
+    for row in np.flatnonzero(knots > 0)[1:4]:
+        low, high = -15.0, 15.0
+        for _ in range(60):
+            weight = (low + high) / 2
+            c = np.linalg.lstsq(np.vstack([design, 10 ** (weight / 2) * sixth]), np.r_[rows[row], np.zeros(38)], rcond=None)[0]
+            low, high = (low, weight) if ((design @ c - rows[row]) ** 2).sum() > 40 else (weight, high)
+        assert abs(curves._bumps(10.0 - shift, 4) @ c - first[row]) < 1e-3 * max(1, abs(first[row]))
+        grid = np.linspace(0, 39, 20_001)
+        assert abs(np.trapezoid(curves._bumps(grid[:, None] - shift, 5) @ c, grid) - integral[row]) < 1e-2 * max(1, abs(integral[row]))
+
+
+def test_short_curves_have_no_spline(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("b", None, 3.0)], "id_code string, x double, y double")
+    rows = curves.curve_features(df, ["x", "y"]).collect()
+    assert len(rows) == 2 and all(r.knots == 0 and r.integral is None for r in rows)

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from wideframe.oracles import ORACLE_SQL
-from wideframe.plans import evaluation, features, landing, profiling, stored_models
+from wideframe.plans import evaluation, features, landing, profiling, stored_models, stored_scores
 
 JOBS = {
     "current_rows": landing.current_rows, "downcast_numeric": landing.downcast_numeric,
@@ -29,6 +29,7 @@ JOBS = {
     "pinned_training_sets": evaluation.pinned_training_sets, "top_features": evaluation.top_features,
     "importance_summary": evaluation.importance_summary, "oof_coverage": evaluation.oof_coverage,
     "fold_importances": stored_models.fold_importances,
+    "run_score_drift": stored_scores.run_score_drift, "blend_submission": stored_scores.blend_submission,
 }
 TABLES = ["train_rows", "test_rows", "submission_template", "run_predictions", "runs", "fold_importances",
           "tree_nodes", "trial_log", "documents"]

@@ -57,8 +57,8 @@ def ks_pvalue(d: str | Column, n: str | Column, m: str | Column, terms: int = 10
     m = (F.col(m) if isinstance(m, str) else m).cast("double")
     e = F.sqrt(n * m / (n + m))
     lam = (e + 0.12 + 0.11 / e) * d
-    series = sum((((-1) ** (j - 1)) * F.exp(-2.0 * j * j * lam * lam) for j in range(1, terms + 1)),
-                 F.lit(0.0))
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(terms)), F.lit(0.0), lambda total, j: total
+                         + F.when(j % 2 == 1, 1.0).otherwise(-1.0) * F.exp(-2.0 * j * j * lam * lam))
     p = F.least(F.greatest(2 * series, F.lit(0.0)), F.lit(1.0))
     return F.when(d.isNull() | (n == 0) | (m == 0), F.lit(None).cast("double")) \
         .when(lam < 0.2, F.lit(1.0)).otherwise(p)

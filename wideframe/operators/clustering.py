@@ -10,10 +10,9 @@ Neighbour pairs are found without comparing all pairs: points are placed in
 grid cells of side ``eps`` on the first ``block_dims`` coordinates, each point
 is matched only against the 3^block_dims surrounding cells, and the full
 distance filters the candidates -- no pair within ``eps`` is lost.  Identical
-points are merged first and carry a multiplicity.  Components come from
-min-label propagation over core-core edges, one join per round; every round
-is checkpointed to the shared checkpoint folder, and a run that has not
-converged after ``max_rounds`` raises.
+points are merged first and carry a multiplicity.  Clusters are the connected
+components of the core-core edges, whose rounds grow with the logarithm of the
+longest chain.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wideframe.functions.components import connected_components
 from wideframe.session import cut_lineage
 
 
@@ -45,31 +45,17 @@ def neighbour_pairs(points: DataFrame, coords: Sequence[str], eps: float, block_
 
 
 def dbscan(points: DataFrame, id_col: str, coords: Sequence[str], eps: float = 0.3, min_samples: int = 10,
-           block_dims: int = 2, max_rounds: int = 100) -> DataFrame:
+           block_dims: int = 2) -> DataFrame:
     """``id, cluster, is_core`` for every point; cluster is null for noise."""
     coords = list(coords)
-    spark = points.sparkSession
     locs = points.groupBy(*coords).agg(F.min(id_col).alias("loc"), F.count(F.lit(1)).alias("w"))
     members = points.join(locs, coords).select(id_col, "loc")
     pairs = cut_lineage(neighbour_pairs(locs, coords, eps, block_dims))
     counts = pairs.groupBy("a").agg(F.sum("w_b").alias("_n"))
     core = counts.where(F.col("_n") >= min_samples).select(F.col("a").alias("loc"))
-    core_ids = members.join(core, "loc").groupBy("loc").agg(F.min(id_col).alias("label"))
-    edges = cut_lineage(pairs.join(core.withColumnRenamed("loc", "a"), "a")
-                        .join(core.withColumnRenamed("loc", "b"), "b").select("a", "b"))
-    labels = cut_lineage(core_ids)
-    for _ in range(max_rounds):
-        prop = edges.join(labels.withColumnRenamed("loc", "b").withColumnRenamed("label", "_lb"), "b") \
-            .groupBy("a").agg(F.min("_lb").alias("_m"))
-        nxt = labels.join(prop.withColumnRenamed("a", "loc"), "loc", "left") \
-            .select("loc", F.least("label", F.coalesce("_m", "label")).alias("label"))
-        nxt = cut_lineage(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "loc").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
+    edges = (pairs.join(core.withColumnRenamed("loc", "a"), "a")
+             .join(core.withColumnRenamed("loc", "b"), "b").select("a", "b"))
+    labels = connected_components(edges).select(F.col("node").alias("loc"), F.col("component").alias("label"))
     border = (pairs.join(labels.withColumnRenamed("loc", "b"), "b")
               .join(core.withColumnRenamed("loc", "a"), "a", "left_anti")
               .groupBy("a").agg(F.min("label").alias("label")).withColumnRenamed("a", "loc"))

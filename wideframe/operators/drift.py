@@ -20,20 +20,27 @@ from wideframe.functions.metrics import ks_pvalue
 from wideframe.functions.ordered import cumulative_before
 
 
+def ks_statistic(rows: DataFrame, keys: Sequence[str], value: str, first: str, second: str) -> DataFrame:
+    """Largest gap between two samples' distribution functions per group: ``keys, d`` and the sizes ``n<first>, n<second>``.
+
+    The columns ``first`` and ``second`` say how often a row's non-null value
+    occurs in each sample.  ``d`` is null where a sample is empty.
+    """
+    keys, sizes = list(keys), [f"n{first}", f"n{second}"]
+    ranked = cumulative_before(rows, keys, [value], [first, second])
+    n = ranked.groupBy(*keys).agg(F.sum(first).alias(sizes[0]), F.sum(second).alias(sizes[1]))
+    below = [(F.col(f"{c}_before") + F.col(c)) / F.col(s) for c, s in zip((first, second), sizes)]
+    gap = F.when((F.col(sizes[0]) > 0) & (F.col(sizes[1]) > 0), F.abs(below[0] - below[1]))
+    return ranked.join(n, keys).groupBy(*keys).agg(F.max(gap).alias("d"), *(F.first(s).alias(s) for s in sizes))
+
+
 def ks_two_sample(pooled: DataFrame, features: Sequence[str], test_flag: str = "is_train") -> DataFrame:
     """``column_name, d, p_value, n_test, n_train`` with test rows (flag 0) against train rows (1)."""
     long = pooled.select(
         (F.col(test_flag) == 0).cast("long").alias("_te"), (F.col(test_flag) == 1).cast("long").alias("_tr"),
         *features).unpivot(["_te", "_tr"], list(features), "column_name", "value") \
         .where(F.col("value").isNotNull())
-    ranked = cumulative_before(long, ["column_name"], ["value"], ["_te", "_tr"])
-    sizes = ranked.groupBy("column_name").agg(F.sum("_te").alias("n_test"), F.sum("_tr").alias("n_train"))
-    j = ranked.join(sizes, "column_name")
-    gap = F.abs((F.col("_te_before") + F.col("_te")) / F.col("n_test")
-                - (F.col("_tr_before") + F.col("_tr")) / F.col("n_train"))
-    gap = F.when((F.col("n_test") > 0) & (F.col("n_train") > 0), gap)
-    d = j.groupBy("column_name").agg(F.max(gap).alias("d"), F.first("n_test").alias("n_test"),
-                                     F.first("n_train").alias("n_train"))
+    d = ks_statistic(long, ["column_name"], "value", "_te", "_tr").withColumnsRenamed({"n_te": "n_test", "n_tr": "n_train"})
     names = pooled.sparkSession.createDataFrame([(c,) for c in features], "column_name string")
     out = names.join(d, "column_name", "left")
     return out.select("column_name", "d", ks_pvalue("d", "n_test", "n_train").alias("p_value"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wideframe.plans import evaluation, features, landing, profiling, stored_models
+from wideframe.plans import evaluation, features, landing, profiling, stored_models, stored_scores
 
 ORACLE_SQL: dict[str, str] = {
     "current_rows": landing.CURRENT_ROWS_SQL,
@@ -43,4 +43,6 @@ ORACLE_SQL: dict[str, str] = {
     "importance_summary": evaluation.IMPORTANCE_SUMMARY_SQL,
     "oof_coverage": evaluation.OOF_COVERAGE_SQL,
     "fold_importances": stored_models.FOLD_IMPORTANCES_SQL,
+    "run_score_drift": stored_scores.RUN_SCORE_DRIFT_SQL,
+    "blend_submission": stored_scores.BLEND_SUBMISSION_SQL,
 }
