@@ -7,8 +7,20 @@ from wideframe.plans import stored_models, stored_scores
 from wideframe.sources.tables import read_table
 
 
+def _with_stale_scores(spark, source, folder):
+    """The tables of ``source`` with made-up trouble: rows that landed late, scores that are missing, null or NaN."""
+    digit = F.substring("id_code", -1, 1)
+    late = F.when(digit == "1", F.col("loaded_at") + F.expr("interval 90 days")).otherwise(F.col("loaded_at"))
+    odd = F.when(digit == "2", None).when(digit == "3", float("nan")).otherwise(F.col("prediction"))
+    read_table(spark, source, "test_rows").withColumn("loaded_at", late).write.parquet(f"{folder}/test_rows.parquet")
+    read_table(spark, source, "run_predictions").where(digit != "4").withColumn("prediction", odd).write.parquet(
+        f"{folder}/run_predictions.parquet")
+    read_table(spark, source, "tree_nodes").write.parquet(f"{folder}/tree_nodes.parquet")
+    return folder
+
+
 def test_only_stale_scores_are_refreshed_and_only_once(spark, sf0001, tmp_path):
-    store = str(tmp_path / "scores")
+    store, sf0001 = str(tmp_path / "scores"), _with_stale_scores(spark, sf0001, str(tmp_path / "tables"))
     key = ["run_id", "repeat", "id_code"]
     first = stored_scores.refresh_stale_scores(spark, sf0001, store).toPandas().set_index(key).sort_index()
     again = stored_scores.refresh_stale_scores(spark, sf0001, store).toPandas().set_index(key).sort_index()
@@ -26,4 +38,4 @@ def test_only_stale_scores_are_refreshed_and_only_once(spark, sf0001, tmp_path):
     for i, r in first.iterrows():
         own = latest.loc[i] if i in latest.index else None
         stale = own is None or own.prediction != own.prediction or own.written_at < loaded[i[2]]
-        assert r.refreshed == stale and (stale or r.prediction == own.prediction)
+        assert r.refreshed == stale == (i[2][-1] in "1234") and (stale or r.prediction == own.prediction)

@@ -132,7 +132,8 @@ BLEND_SUBMISSION_SQL = f"""
 WITH s AS (SELECT * FROM ({_SCORES}) WHERE run_id IN (SELECT run_id FROM runs WHERE task = 'classification' AND label_column = 'target')),
 r AS (SELECT run_id, kind, id_code, avg(prediction) AS score FROM s
       WHERE run_id IN (SELECT run_id FROM s WHERE kind = 'test') GROUP BY ALL),
-b AS (SELECT kind, id_code, unnest([0, 1, 2]) AS blend, unnest([avg(score), min(score), max(score)]) AS score FROM r GROUP BY ALL),
+g AS (SELECT kind, id_code, [avg(score), min(score), max(score)] AS scores FROM r GROUP BY ALL),
+b AS (SELECT kind, id_code, unnest([0, 1, 2]) AS blend, unnest(scores) AS score FROM g),
 a AS ({_q.auc(f"SELECT blend, score, target FROM b JOIN ({_q.labels()}) USING (id_code) WHERE kind = 'oof'", ["blend"], "score")}),
 w AS (SELECT coalesce((SELECT blend FROM a WHERE auc IS NOT NULL ORDER BY auc DESC, blend LIMIT 1), 0) AS blend)
 SELECT id_code, score AS target FROM (SELECT DISTINCT id_code FROM test_rows)
