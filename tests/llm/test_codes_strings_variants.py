@@ -134,3 +134,16 @@ def test_jobs_return_their_columns(spark, sf0001):
     assert rows.groupby("label_error")["error"].sum().reset_index().eval("label_error == error").all()
     rows = jobs.remove_repeated_strings(spark, sf0001).toPandas()
     assert ((rows["n_removed"] > 0) == (rows["n_spans"] > 0)).all() and (rows["n_removed"] <= rows["n_bytes"]).all()
+
+
+def test_nearest_embeddings_leave_out_invalid_vectors(spark, tmp_path):
+    g = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in g.normal(size=4)], None) for i in range(120)]
+    odd = {0: [float("nan"), 3.0, 3.0, 3.0], 7: [float("inf"), 1.0, 1.0, 1.0], 8: [None, 9.0, 9.0, 9.0], 9: None, 10: [-float("inf")] * 4}
+    rows = [(i, odd.get(i, v), x) for i, v, x in rows]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.nearest_embeddings(spark, str(tmp_path)).orderBy("query_id", "rank").collect()
+    whole = {i: np.floor(256 * np.array(v, dtype=np.float32).astype(float)).astype(int) for i, v, _ in rows if i not in odd}
+    want = [(q, k + 1, i, -s) for q in (50, 100)
+            for k, (s, i) in enumerate(sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5])]
+    assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found] == want

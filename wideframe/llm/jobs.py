@@ -55,8 +55,8 @@ def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The five largest integer inner products of every fiftieth embedding with all others."""
-    vectors = read_table(spark, base, "embeddings").select(
-        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("vector"))
+    vectors = codes.valid_vectors(read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    vectors = vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(256 * x.cast("double")).cast("double")))
     found = search.top_products(vectors.where("id % 50 = 0"), vectors)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long"))
 

@@ -17,8 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wideframe.session import shuffle_partitions
+
 #: Dimensions summed up between two cuts, and vectors in a block.
-STEP, BLOCK = 8, 8_192
+STEP, BLOCK = 8, 2_048
 
 
 def best_of(query: np.ndarray, columns: np.ndarray, rest: np.ndarray, ids: np.ndarray, k: int,
@@ -84,8 +86,12 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataF
                 yield pd.concat(found)
 
     # Every block of queries against every block of candidates is the search itself: rows are packed by thousands.
-    blocks = _packed(valid(queries).coalesce(max(1, queries.rdd.getNumPartitions() // 8)), "q")
-    pairs = _packed(valid(candidates), "c").join(blocks, "dim").select("dim", "q_ids", "q_values", "c_ids", "c_values")
+    # Candidates are dealt out by a salt, and each block of queries goes to every salt.
+    salts = shuffle_partitions(queries.sparkSession)
+    blocks = (_packed(valid(queries).coalesce(max(1, queries.rdd.getNumPartitions() // 8)), "q")
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    pairs = (_packed(valid(candidates), "c").withColumn("salt", F.pmod(F.xxhash64("c_ids"), F.lit(salts)).cast("int"))
+             .join(blocks, ["dim", "salt"]).select("dim", "q_ids", "q_values", "c_ids", "c_values"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (pairs.mapInPandas(compare, "query_id long, id long, score double")
             .groupBy("query_id", "id").agg(F.max("score").alias("score"))
