@@ -11,7 +11,7 @@ from wideframe.functions.metrics import grouped_auc, ks_pvalue
 from wideframe.operators import trees
 from wideframe.operators.drift import ks_statistic
 from wideframe.plans import sqlparts as _q
-from wideframe.session import work_folder
+from wideframe.session import exists, work_folder
 from wideframe.sources.current import TEST, clean, current_table, labels, latest_per_key
 from wideframe.sources.scores import SCORE_KEY, classification_runs, latest_scores
 from wideframe.sources.sinks import write_csv
@@ -22,8 +22,7 @@ SCORE_COLUMNS = [*SCORE_KEY, "fold", "prediction", "written_at"]
 
 def _appended(spark: SparkSession, store: str) -> DataFrame | None:
     """Scores appended to ``store`` by earlier refreshes, or None before the first one."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(store)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not exists(spark, store):
         return None
     return spark.read.parquet(store).select(*SCORE_COLUMNS)
 
