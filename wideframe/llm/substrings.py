@@ -99,17 +99,19 @@ def _repeated_marks(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("bytes").mapInArrow(marks, "mark long").groupBy("mark").count().where("count > 1").select("mark")
 
 
-def _places(docs: DataFrame, marks: Broadcast, length: int) -> DataFrame:
-    """Stretches with one of the marks: document, first window and number of them, mark, hash of the text, text."""
+def _places(docs: DataFrame, marks: Broadcast, length: int, with_text: bool = False) -> DataFrame:
+    """Stretches with one of the marks: document, first window and number of them, mark, hash of the text, the text if asked for."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, offsets = _bytes_of(batch.column(2))
+            view = memoryview(text)
             for row, first, size, mark in _stretches(text, offsets, length):
                 near = passes(marks.value, mark)
                 row, first, size, mark = row[near], first[near], size[near], mark[near]
-                bodies = [text[i:j].tobytes() for i, j in zip(first.tolist(), (first + size + length - 1).tolist())]
+                bodies = [view[i:j] for i, j in zip(first.tolist(), (first + size + length - 1).tolist())]
                 rest = np.array([xxhash.xxh3_64_intdigest(x) for x in bodies], dtype=np.uint64)
+                bodies = [bytes(x) for x in bodies] if with_text else [None] * len(bodies)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(first - offsets[row]),
                      pa.array(size), pa.array(mark.view(np.int64)), pa.array(rest.view(np.int64)), pa.array(bodies, pa.binary())],
@@ -124,14 +126,11 @@ def _compare(length: int):
 
     def runs(mark: int, texts: list[tuple]) -> Iterator[tuple]:
         least: dict[bytes, int] = {}
-        for _, doc, _, body in texts:
-            for i in range(len(body) - length + 1):
-                window = body[i:i + length]
-                if doc < least.get(window, doc + 1):
-                    least[window] = doc
-        for rest, _, last, body in texts:
-            docs = [least[body[i:i + length]] for i in range(len(body) - length + 1)]
-            begin = 0
+        windows = [[body[i:i + length] for i in range(len(body) - length + 1)] for *_, body in texts]
+        for k in sorted(range(len(texts)), key=lambda k: -texts[k][1]):
+            least.update(dict.fromkeys(windows[k], texts[k][1]))  # the first document comes last and stays
+        for (rest, _, last, _), own in zip(texts, windows):
+            docs, begin = [least[window] for window in own], 0
             for i in range(1, len(docs) + 1):
                 if i == len(docs) or docs[i] != docs[begin]:
                     if docs[begin] < last:
@@ -173,7 +172,7 @@ def _least_documents(docs: DataFrame, length: int) -> DataFrame:
     alone = shared.where("n = 1").selectExpr("mark", "rest", "0L begin", "cast(null as long) end", "least")
     several = shared.where("n > 1")
     marks = sieve(several.select("mark").distinct(), "mark")
-    bodies = _places(docs, marks, length).select("mark", "rest", "body").dropDuplicates(["mark", "rest"])
+    bodies = _places(docs, marks, length, with_text=True).select("mark", "rest", "body").dropDuplicates(["mark", "rest"])
     bodies = staged(several.join(bodies, ["mark", "rest"]).select("mark", "rest", "least", "last", "body", "n"), "bodies")
     marks.destroy()
     few = (bodies.where(F.col("n") <= GROUP).drop("n").repartition("mark").sortWithinPartitions("mark")
@@ -193,29 +192,27 @@ def _least_documents(docs: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``doc``, ``copy`` and ``spans``: where each document has windows that one with a smaller number has as well.
 
-    ``docs`` has ``doc``, ``copy`` and ``bytes``; spans may overlap.
+    ``docs`` has ``doc``, ``copy`` and ``bytes``.  A span is one number, its
+    start times 2^32 plus its end; spans may overlap.
     """
     least = _least_documents(docs, length)
     marks = sieve(least.select("mark").distinct(), "mark")
     places = _places(docs, marks, length).drop("body").join(least, ["mark", "rest"]).where("least < doc")
-    span = F.struct((F.col("first") + F.col("begin")).cast("int").alias("start"),
-                    (F.col("first") + F.coalesce("end", "size") + (length - 1)).cast("int").alias("end"))
+    span = (F.col("first") + F.col("begin")) * 2**32 + F.col("first") + F.coalesce("end", "size") + (length - 1)
     spans = staged(places.groupBy("doc", "copy").agg(F.collect_list(span).alias("spans")), "spans")
     marks.destroy()
     discard(least)
     return spans
 
 
-def _cut(text: bytes, spans: list) -> tuple[bytes, list[tuple[int, int]]]:
+def _cut(text: bytes, spans: np.ndarray) -> tuple[bytes, list[dict]]:
     """What is left of ``text`` without the spans, and the spans with overlapping and touching ones joined."""
-    joined: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if joined and start <= joined[-1][1]:
-            joined[-1] = joined[-1][0], max(end, joined[-1][1])
-        else:
-            joined.append((start, end))
-    edges = [0, *(x for span in joined for x in span), len(text)]
-    return b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])), joined
+    spans = np.sort(spans)
+    start, end = spans >> 32, np.maximum.accumulate(spans & (2**32 - 1))
+    gap = start[1:] > end[:-1]
+    start, end = start[np.r_[True, gap]].tolist(), end[np.r_[gap, True]].tolist()
+    return (b"".join(text[i:j] for i, j in zip([0, *end], [*start, len(text)])),
+            [{"start": i, "end": j} for i, j in zip(start, end)])
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -243,13 +240,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         import pandas as pd
         return pd.Series(passes(changed.value, key.to_numpy()))
 
-    @F.udf(f"struct<kept:binary,removed:{SPANS}>", useArrow=True)
-    def cut(text: bytes, own: list):
-        return _cut(text, own)
+    @F.pandas_udf(f"struct<kept:binary,removed:{SPANS}>")
+    def cut(text, own):
+        import pandas as pd
+        return pd.DataFrame([(t, []) if o is None else _cut(t, o) for t, o in zip(text, own)], columns=["kept", "removed"])
 
     # Only texts that may have changed are shuffled to their spans.
     rows = rows.withColumn("changes", may_change(F.xxhash64("doc", "copy")))
     none = F.from_json(F.lit("[]"), SPANS)
     same = rows.where("not changes").select("row.*", F.col("bytes").alias("kept"), none.alias("removed"))
-    other = rows.where("changes").join(spans, ["doc", "copy"], "left").withColumn("cut", cut("bytes", F.coalesce("spans", none)))
+    other = rows.where("changes").join(spans, ["doc", "copy"], "left").withColumn("cut", cut("bytes", "spans"))
     return same.unionByName(other.select("row.*", "cut.kept", "cut.removed"))
