@@ -12,7 +12,10 @@ sizes; documents near a border are in both bands.
    its set, and the hashes of its non-empty blocks.  From here on, documents
    with equal sets are one.
 2. Blocks are brought together by their hash.  A document stays only if it
-   shares as many blocks as the bound demands of a similar pair.
+   shares as many blocks as the bound demands of a similar pair.  If that are m
+   of its s shared blocks, the s - m + 1 rarest are kept: two similar documents
+   still have one of them in common, while passages that stand in very many
+   documents no longer bring these together.
 3. Documents that share blocks form groups.  Inside a group, sketches rule out
    pairs by their Hamming distance, and the shingle sets decide the rest.
    Groups are compared in blocks of documents, and only as many links are
@@ -37,7 +40,7 @@ from wideframe.llm.words import mix, shingles
 
 #: Blocks that are sent together, documents compared in one task with as many
 #: others, and ids that may be broadcast (16 bytes each).
-CHUNK_BLOCKS, GROUP_DOCS, BROADCAST_IDS = 2_000_000, 512, 1_000_000
+CHUNK_BLOCKS, GROUP_DOCS, BROADCAST_IDS = 1_000_000, 1024, 1_000_000
 
 #: Sets up to this size have a block for every shingle.
 SMALL_SET = 64
@@ -149,7 +152,7 @@ def _sketch(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFram
 
 
 def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Of each set, the blocks that another set in this bucket has too."""
+    """Of each set, the blocks that another set in this bucket has too, as numbers that are smaller for rarer blocks."""
     counts, sets, terms = (np.frombuffer(b"".join(bucket[c]), dtype=kind)
                            for c, kind in (("counts", np.int32), ("sets", np.int64), ("terms", np.int64)))
     sets, terms = np.repeat(sets, counts), np.repeat(terms, counts)
@@ -165,10 +168,14 @@ def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
     keep(np.r_[False, same] | np.r_[same, False])
     if not len(sets):
         return pd.DataFrame({"fingerprint": [], "terms": [], "keys": []}, dtype=object)
+    firsts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
+    times = np.diff(np.r_[firsts, len(blocks)])
+    level = np.repeat(np.minimum(4 * np.log2(times), 127).astype(np.uint64), times)
+    blocks = level << np.uint64(56) | mix(blocks + (np.uint64(bucket["bucket"].iloc[0]) << np.uint64(48))) >> np.uint64(8)
     keep(np.lexsort((terms, sets)))
     starts = np.flatnonzero(np.r_[True, (sets[1:] != sets[:-1]) | (terms[1:] != terms[:-1])])
-    keys = mix(blocks + (np.uint64(bucket["bucket"].iloc[0]) << np.uint64(48))).view(np.int64)
-    return pd.DataFrame({"fingerprint": sets[starts], "terms": terms[starts], "keys": np.split(keys, starts[1:])})
+    return pd.DataFrame({"fingerprint": sets[starts], "terms": terms[starts],
+                         "keys": np.split(blocks.view(np.int64), starts[1:])})
 
 
 def links_between(sets: list[np.ndarray], names: list[int], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -269,7 +276,8 @@ def document_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
               .groupBy("fingerprint", "terms").agg(F.flatten(F.collect_list("keys")).alias("keys"))
               .where("size(keys) >= (terms & 4294967295)"))
     # A set in two bands is two nodes: sets of very different sizes never meet in a cluster.
-    shared = staged(shared.select("fingerprint", F.expr("xxhash64(fingerprint, terms >> 32)").alias("node"), "keys"),
+    shared = staged(shared.select("fingerprint", F.expr("xxhash64(fingerprint, terms >> 32)").alias("node"),
+                                  F.expr("slice(array_sort(keys), 1, int(size(keys) - (terms & 4294967295) + 1))").alias("keys")),
                     "shared-blocks")
     discard(sketched)  # the largest table here, and no longer needed
     entries = shared.select("node", F.explode("keys").alias("key"))
