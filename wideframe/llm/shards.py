@@ -97,7 +97,7 @@ def training_shards(docs: DataFrame, key: int, length: int = 2048, shard_size: i
     made = staged(token_sequences(docs, length, tokenizer), "sequences")
     by_task = made.groupBy("task").agg(F.count("*").alias("n"))
     n = by_task.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    before = by_task.select("task", F.coalesce(F.sum("n").over(  # a row for each task
+    before = by_task.select("task", F.coalesce(F.sum("n").over(
         Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
 
     @F.pandas_udf("long")
@@ -109,7 +109,8 @@ def training_shards(docs: DataFrame, key: int, length: int = 2048, shard_size: i
         return pd.DataFrame({"shard": shard["shard"].iloc[:1], "first_slot": shard["slot"].iloc[:1], "n_sequences": len(shard),
                              "stride": 2 * length, "doc_ids": [shard["doc_id"].tolist()], "payload": [b"".join(shard["ids"])]})
 
-    return (made.join(before, "task").withColumn("slot", slot(F.col("before") + F.col("k")))
+    return (made.join(F.broadcast(before), "task")  # a row for each task
+           .withColumn("slot", slot(F.col("before") + F.col("k")))
             .withColumn("shard", F.floor(F.col("slot") / shard_size)).select("shard", "slot", "doc_id", "ids")
             .groupBy("shard").applyInPandas(join, "shard long, first_slot long, n_sequences long, stride int, "
                                                   "doc_ids array<long>, payload binary"))
