@@ -45,7 +45,8 @@ class Lattice:
     """Segmentations of words into pieces; ``weights`` has the log probability of each piece."""
 
     def __init__(self, weights: dict[str, float]):
-        self.weights, self.longest = weights, max(map(len, weights))
+        self.weights = weights
+        self.begun: dict[str, float | None] = {p[:k]: None for p in weights for k in range(1, len(p))} | weights
         self.rare = min(weights.values()) - math.log(256)  # for each byte of a character that no piece has
 
     @staticmethod
@@ -59,13 +60,17 @@ class Lattice:
 
     def edges(self, word: str) -> list[list[tuple[int, float]]]:
         """For each end, the starts of pieces that end there, with their weights."""
-        weights, out = self.weights, [[]]
-        for end in range(1, len(word) + 1):
-            own = [(start, w) for start in range(max(0, end - self.longest), end)
-                   if (w := weights.get(word[start:end])) is not None]
-            if not own or own[-1][0] != end - 1:
-                own.append((end - 1, self.rare * len(word[end - 1].encode("utf-8", "surrogatepass"))))
-            out.append(own)
+        begun, size = self.begun, len(word)
+        out: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
+        for start, character in enumerate(word):
+            if begun.get(character) is None:
+                out[start + 1].append((start, self.rare * len(character.encode("utf-8", "surrogatepass"))))
+            for end in range(start + 1, size + 1):
+                w = begun.get(word[start:end], False)
+                if w is False:  # no piece begins like this
+                    break
+                if w is not None:
+                    out[end].append((start, w))
         return out
 
     def forward(self, edges: list[list[tuple[int, float]]]) -> list[float]:
