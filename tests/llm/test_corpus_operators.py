@@ -239,3 +239,37 @@ def test_empty_tables(spark):
                language.identify(none, language.fit_languages(none)), pieces.encode_texts(none), shards.training_shards(none, 1),
                likelihood.score_texts(none), urls.judge_urls(none.selectExpr("text url"), {"net/": "block"})):
         assert df.count() == 0
+
+
+def test_piece_search_gives_ids_out_while_it_reads_one_long_run():
+    codec = pieces.piece_codec(pieces.default_vocabulary())
+    for character in "a=一":
+        read = 0
+
+        def characters():
+            nonlocal read
+            for read in range(1, 4001):
+                yield character
+
+        waiting, given = 0, 0
+        for i in codec.stream(characters()):
+            waiting = max(waiting, read - given)
+            given += len(codec.text_of[i]) / len(character.encode())
+        assert waiting <= 4 * codec.longest
+
+
+def test_encoded_documents_are_decoded_to_the_same_texts(spark):
+    texts = [None, "", "  two  spaces ", "tab\tand\nline", "一\U0001f600x", "same", "same"]
+    docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+    found = {r.doc_id: r.text for r in pieces.decode_texts(pieces.encode_texts(docs)).collect()}
+    assert found == dict(enumerate(texts))
+
+
+def test_a_passage_in_hundreds_of_documents_links_only_the_similar_ones(spark):
+    # Made-up documents: all share one passage, and each tenth has a near copy.
+    passage = " ".join(f"common{k}" for k in range(60))
+    texts = [f"{passage} " + " ".join(f"own{i}x{k}" for k in range(60)) for i in range(400)]
+    texts += [f"{texts[i]} more" for i in range(0, 400, 10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    assert found == {i: i if i < 400 else 10 * (i - 400) for i in range(len(texts))}

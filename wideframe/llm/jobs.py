@@ -68,8 +68,8 @@ def score_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Piece ids of every document."""
-    return pieces.encode_texts(read_table(spark, base, "documents"))
+    """Piece ids of every document, and the text that they spell."""
+    return pieces.encode_texts(read_table(spark, base, "documents")).withColumn("text", pieces.decoded("ids"))
 
 
 def shard_corpus(spark: SparkSession, base: str) -> DataFrame:

@@ -2,26 +2,33 @@
 
 The best segmentation is found by a streaming Viterbi search.  No piece is
 longer than the vocabulary's longest, so only that many boundaries are alive
-at any time; once the best paths to all of them pass through one boundary,
-everything before it is final and its ids are given out.  Memory is bounded by
-the window, however long the text is.
+at any time; once the window is full and the best paths to all of them pass
+through one boundary, everything before it is final and its ids are given out.
+Scores are whole numbers and the shorter last piece wins ties, so equal paths
+meet and memory is bounded by the window even for long runs of one character.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wideframe.llm.likelihood import default_vocabulary
 
 SPACE = "▁"
 
+#: Log frequencies are counted in millionths, so that sums are exact.
+SCALE = 1_000_000
+
 #: A space always starts a piece, so a text can be cut before each; words up to
 #: MEMO_CHARS are remembered, MEMO_WORDS of them in each worker.
 _PARTS = re.compile(r" ?[^ ]+| ")
@@ -45,29 +52,32 @@ class PieceCodec:
                 self.text_of[i] = piece.replace(SPACE, " ").encode()
                 if SPACE not in piece[1:]:
                     # The file's scores are merge ranks; Zipf's law makes log frequencies of them.
-                    self.pieces[piece.replace(SPACE, " ")] = (i, -math.log(10 - model.get_score(i)))
+                    self.pieces[piece.replace(SPACE, " ")] = (i, round(-SCALE * math.log(10 - model.get_score(i))))
         self.longest = max(map(len, self.pieces))
         self.unknown = 2 * min(score for _, score in self.pieces.values())
-        self._memo: dict[str, list[int]] = {}
+        self.begun = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
+        self._memo: dict[str, array] = {}
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Ids as soon as they are final.
 
         Boundaries are counted from the last one given out, 0.  ``first`` has
-        the first boundary after it on the best path to each boundary.
+        the first boundary after it on the best path to each boundary, and
+        ``alive`` the boundaries from which a piece can still go on.
         """
-        held, best, back, first = "", [0.0], [(0, ())], [0]
+        held, best, back, first, alive = "", [0], [(0, ())], [0], []
+        begun, longest = self.begun, self.longest
 
         def settle(boundary: int) -> list[int]:
             """Give out the path to a boundary and count from there."""
-            nonlocal held, best, back, first
+            nonlocal held, best, back, first, alive
             path, at = [], boundary
             while at:
                 at, ids = back[at]
                 path.append(ids)
             held, best = held[boundary:], best[boundary:]
             back = [(max(0, at - boundary), ids) for at, ids in back[boundary:]]
-            first = [0] * len(best)
+            first, alive = [0] * len(best), [start - boundary for start in alive]
             for k in range(1, len(best)):
                 first[k] = first[back[k][0]] or k
             return [i for ids in reversed(path) for i in ids]
@@ -75,28 +85,34 @@ class PieceCodec:
         for c in characters:
             held += c
             end = len(held)
-            options = [(best[start] + p[1], start, (p[0],)) for start in range(max(0, end - self.longest), end)
-                       if (p := self.pieces.get(held[start:end]))]
-            if not options or options[-1][1] != end - 1:
+            score, origin, ids, going = -math.inf, 0, (), []
+            alive.append(end - 1)
+            for start in alive:
+                beginning = held[start:end]
+                if beginning in begun:
+                    going.append(start)
+                    if (piece := begun[beginning]) and (total := best[start] + piece[1]) >= score:
+                        score, origin, ids = total, start, piece[:1]
+            if begun.get(c) is None:
                 raw = c.encode("utf-8", "surrogatepass")
-                options.append((best[-1] + self.unknown * len(raw), end - 1, tuple(self.byte_ids[b] for b in raw)))
-            score, start, ids = max(options, key=lambda o: o[0])
+                if best[-1] + self.unknown * len(raw) >= score:
+                    score, origin, ids = best[-1] + self.unknown * len(raw), end - 1, tuple(self.byte_ids[b] for b in raw)
+            alive = going
             best.append(score)
-            back.append((start, ids))
-            first.append(first[start] or end)
-            alive = first[max(0, end - self.longest + 1):]
-            if alive[0] and alive.count(alive[0]) == len(alive):
-                yield from settle(alive[0])
+            back.append((origin, ids))
+            first.append(first[origin] or end)
+            if end >= longest and all(first[start] == first[end] for start in alive):
+                yield from settle(first[end])
         yield from settle(len(held))
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
+    def encode(self, text: str) -> array:
+        out = array("i")
         for part in _PARTS.findall(text):
             if (ids := self._memo.get(part)) is None:
-                ids = list(self.stream(part))
+                ids = array("i", self.stream(part))
                 if len(part) <= MEMO_CHARS and len(self._memo) < MEMO_WORDS:
                     self._memo[part] = ids
-            out += ids
+            out.extend(ids)
         return out
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -110,24 +126,31 @@ def piece_codec(path: str) -> PieceCodec:
 
 
 def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` of every text; null for a null text, empty for an empty one."""
+    """``doc_id`` and ``ids`` of every text; null for a null text, empty for an empty one.
+
+    Repeated rows are encoded each, an empty table gives an empty one, and other columns are ignored.
+    """
     path = vocabulary or default_vocabulary()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [
-                None if t is None else piece_codec(path).encode(t) for t in batch["text"]]})
+                None if t is None else np.asarray(piece_codec(path).encode(t)) for t in batch["text"]]})
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(encode, "doc_id long, ids array<int>")
 
 
-def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id`` and ``text`` of every row of :func:`encode_texts`."""
+def decoded(ids: str | Column, vocabulary: str | None = None) -> Column:
+    """The text that a column of piece ids spells; null for null ids."""
     path = vocabulary or default_vocabulary()
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text": [
-                None if i is None else piece_codec(path).decode(i) for i in batch["ids"]]})
+    @F.pandas_udf("string")
+    def decode(column: pd.Series) -> pd.Series:
+        return pd.Series([None if i is None else piece_codec(path).decode(i.tolist()) for i in column], dtype=object)
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, text string")
+    return decode(ids)
+
+
+def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id`` and ``text`` of every row of :func:`encode_texts`; repeated rows are decoded each."""
+    return encoded.select("doc_id", decoded("ids", vocabulary).alias("text"))
