@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -45,8 +45,14 @@ class ByteBpe:
         special, byte = {t["content"] for t in data["added_tokens"]}, _byte_of_symbol()
         ranks = {bytes(byte[c] for c in piece): k for piece, k in data["model"]["vocab"].items() if piece not in special}
         self._bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._plain = Tokenizer.from_file(path)
-        self._plain.encode_special_tokens = True
+        self._path = path
+
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        """Loaded only where a text needs it."""
+        plain = Tokenizer.from_file(self._path)
+        plain.encode_special_tokens = True
+        return plain
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
