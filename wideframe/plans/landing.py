@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +11,7 @@ from wideframe.operators.profile import apply_downcast, downcast_plan
 from wideframe.session import work_folder
 from wideframe.sources.current import (TEST, TRAIN, as_feature_array, clean, current_rows as _current_rows,
                                        current_table, latest_per_key)
+from wideframe.sources.keyed import KeyedTable
 from wideframe.plans import sqlparts as _q
 from wideframe.sources.tables import FEATURES, read_table
 
@@ -79,25 +77,6 @@ def ingest_raw_rows(spark: SparkSession, base: str, out: str | None = None) -> D
     return spark.read.parquet(f"{out}/report")
 
 
-STATE_FILE = "_merge_state.json"
-
-
-def _read_state(folder: str) -> dict:
-    path = os.path.join(folder.replace("file:", ""), STATE_FILE)
-    if os.path.exists(path):
-        with open(path) as fh:
-            return json.load(fh)
-    return {"last_date": None, "version": 0}
-
-
-def _write_state(folder: str, state: dict) -> None:
-    path = os.path.join(folder.replace("file:", ""), STATE_FILE)
-    tmp = path + ".tmp"
-    with open(tmp, "w") as fh:
-        json.dump(state, fh)
-    os.replace(tmp, path)
-
-
 def _landing_rows(spark: SparkSession, base: str) -> DataFrame:
     tr = read_table(spark, base, TRAIN).select("id_code", F.lit(1).alias("is_train"), "target",
                                                "snapshot_at", "loaded_at", *[clean(c).alias(c) for c in FEATURES])
@@ -121,32 +100,21 @@ def merge_daily_batches(spark: SparkSession, base: str, folder: str | None = Non
                         stop_after: int | None = None) -> DataFrame:
     """Upsert raw rows one landing date at a time into a staged table keyed by id.
 
-    Each merge writes a new version of the staged table and then records the
-    merged date in a small state file, so a restart resumes after the last
-    recorded date and a half-written version is simply written again.
-    ``stop_after`` merges at most that many dates (to exercise restarts).
+    Each merge rewrites only the parts of the table that the day's ids fall in
+    and marks the table with the day, so a restart resumes after the last one
+    merged.  ``stop_after`` merges at most that many dates (to exercise
+    restarts).
     """
-    folder = folder or work_folder(spark, "daily-merge")
+    table = KeyedTable(spark, folder or work_folder(spark, "daily-merge"))
     rows = _landing_rows(spark, base)
     dates = [r[0] for r in rows.select("load_date").distinct().orderBy("load_date").collect()]
-    state = _read_state(folder)
-    done = 0
-    for d in dates:
-        if state["last_date"] is not None and d.isoformat() <= state["last_date"]:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        prev = spark.read.parquet(f"{folder}/v{state['version']}") if state["version"] else None
-        merged = merge_batch(prev, rows.where(F.col("load_date") == F.lit(d)))
-        nxt = state["version"] + 1
-        merged.write.mode("overwrite").parquet(f"{folder}/v{nxt}")
-        state = {"last_date": d.isoformat(), "version": nxt}
-        _write_state(folder, state)
-        done += 1
-    if not state["version"]:
+    waiting = [d for d in dates if table.mark is None or d.isoformat() > table.mark]
+    for d in waiting[:stop_after]:
+        table.upsert(rows.where(F.col("load_date") == F.lit(d)), merge_batch, d.isoformat())
+    final = table.read()
+    if final is None:
         return spark.createDataFrame([], "id_code string, is_train int, target int, snapshot_at timestamp, "
                                          "loaded_at timestamp, versions int, features array<double>")
-    final = spark.read.parquet(f"{folder}/v{state['version']}")
     return final.select("id_code", F.col("is_train").cast("int"), F.col("target").cast("int"), "snapshot_at",
                         "loaded_at", F.size("_seen").cast("int").alias("versions"),
                         as_feature_array().alias("features"))

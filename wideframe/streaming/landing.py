@@ -2,12 +2,12 @@
 
 Raw rows arrive as files in a landing folder, one file per landing batch in
 ``loaded_at`` order.  Each job reads the folder with the file stream source
-and applies every micro-batch with ``foreachBatch`` to a keyed table kept as
-versioned Parquet folders below ``state``.  A batch writes version
-``v<batch_id>`` and then records ``batch_id`` in a small commit file; a
-restarted query that is handed a batch again finds it committed and skips it,
-and a batch that died half-way is simply written again.  Together with the
-stream's own checkpoint (offsets) this neither loses nor double-counts rows.
+and applies every micro-batch with ``foreachBatch`` to a keyed table below
+``state``, which is marked with the number of the batch; a restarted query
+that is handed a batch again finds it applied and skips it, and a batch that
+died half-way is simply written again.  Together with the stream's own
+checkpoint (offsets) this neither loses nor double-counts rows, also if the
+query goes on with another driver.
 
 Late rows need no watermark: the state is keyed by id (or by day and id), so
 a late row updates exactly the key it belongs to, however late it is.
@@ -15,10 +15,6 @@ a late row updates exactly the key it belongs to, however late it is.
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +23,9 @@ from wideframe.functions.columns import utc_date
 from wideframe.operators import trees
 from wideframe.plans.landing import merge_batch
 from wideframe.sources.current import as_feature_array, clean, latest_per_key
+from wideframe.sources.keyed import KeyedTable, Merge
 from wideframe.sources.tables import FEATURES
 
-COMMIT = "_commit.json"
-
 
 def raw_schema(labelled: bool) -> T.StructType:
     fields = [T.StructField("id_code", T.StringType())]
@@ -47,46 +42,19 @@ def landing_stream(spark: SparkSession, folder: str, labelled: bool, files_per_b
             .parquet(folder))
 
 
-def _local(path: str) -> str:
-    return path.replace("file:", "")
-
-
-def _committed(state: str) -> int:
-    p = os.path.join(_local(state), COMMIT)
-    if os.path.exists(p):
-        with open(p) as fh:
-            return int(json.load(fh)["batch_id"])
-    return -1
-
-
-def _commit(state: str, batch_id: int) -> None:
-    p = os.path.join(_local(state), COMMIT)
-    os.makedirs(os.path.dirname(p), exist_ok=True)
-    with open(p + ".tmp", "w") as fh:
-        json.dump({"batch_id": batch_id}, fh)
-    os.replace(p + ".tmp", p)
-
-
-def current_state(spark: SparkSession, state: str) -> DataFrame | None:
-    done = _committed(state)
-    return spark.read.parquet(f"{state}/v{done}") if done >= 0 else None
-
-
-def run_upsert(stream: DataFrame, state: str, checkpoint: str,
-               merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Drive ``stream`` to the end of the available input, merging each batch into the keyed state."""
-    spark = stream.sparkSession
+def run_upsert(stream: DataFrame, state: str, checkpoint: str, merge: Merge) -> DataFrame:
+    """Drive ``stream`` to the end of the available input, merging each batch into the keyed state; returns the state."""
+    table = KeyedTable(stream.sparkSession, state)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _committed(state):
-            return
-        merged = merge(current_state(spark, state), batch)
-        merged.write.mode("overwrite").parquet(f"{state}/v{batch_id}")
-        _commit(state, batch_id)
+        if table.mark is None or batch_id > table.mark:
+            table.upsert(batch, merge, batch_id)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    held = table.read()
+    return merge(None, stream.sparkSession.createDataFrame([], stream.schema)) if held is None else held
 
 
 def _flagged(stream: DataFrame, source: str) -> DataFrame:
@@ -118,8 +86,7 @@ def stream_snapshot_counts(spark: SparkSession, train_landing: str, test_landing
                       "train_rows").unionByName(
         _flagged(landing_stream(spark, test_landing, False).select("id_code", "snapshot_at", "loaded_at"),
                  "test_rows"))
-    run_upsert(stream, f"{work}/state", f"{work}/checkpoint", snapshot_counts_merge)
-    return snapshot_counts_report(current_state(spark, f"{work}/state"))
+    return snapshot_counts_report(run_upsert(stream, f"{work}/state", f"{work}/checkpoint", snapshot_counts_merge))
 
 
 def _keyed_rows(stream: DataFrame, is_train: int) -> DataFrame:
@@ -136,13 +103,12 @@ def stream_landing_dedup(spark: SparkSession, train_landing: str, test_landing:
     """Keep an upserted table holding the newest version of every id from both landing streams."""
     stream = _keyed_rows(landing_stream(spark, train_landing, True), 1).unionByName(
         _keyed_rows(landing_stream(spark, test_landing, False), 0))
-    run_upsert(stream, f"{work}/state", f"{work}/checkpoint", _landing_merge)
-    final = current_state(spark, f"{work}/state")
+    final = run_upsert(stream, f"{work}/state", f"{work}/checkpoint", _landing_merge)
     return final.select("id_code", F.col("is_train").cast("int"), F.col("target").cast("int"), "snapshot_at",
                         as_feature_array().alias("features"))
 
 
-def scored_merge(models: dict, features: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+def scored_merge(models: dict, features: list[str]) -> Merge:
     """Upsert that scores only rows that became the newest version of their id."""
 
     def merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -166,5 +132,5 @@ def stream_score_test_rows(spark: SparkSession, test_landing: str, models: dict,
     feats = sorted({f for m in models.values() for f in m.features()}, key=FEATURES.index)
     stream = landing_stream(spark, test_landing, False).select(
         "id_code", "snapshot_at", *[clean(c).alias(c) for c in feats])
-    run_upsert(stream, f"{work}/state", f"{work}/checkpoint", scored_merge(models, feats))
-    return current_state(spark, f"{work}/state").select("id_code", "snapshot_at", "prediction")
+    scores = run_upsert(stream, f"{work}/state", f"{work}/checkpoint", scored_merge(models, feats))
+    return scores.select("id_code", "snapshot_at", "prediction")
