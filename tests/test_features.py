@@ -128,3 +128,20 @@ def test_short_curves_have_no_spline(spark):
     df = spark.createDataFrame([("a", 1.0, 2.0), ("b", None, 3.0)], "id_code string, x double, y double")
     rows = curves.curve_features(df, ["x", "y"]).collect()
     assert len(rows) == 2 and all(r.knots == 0 and r.integral is None for r in rows)
+
+
+def test_group_stat_features_equal_numpy(spark):
+    rng = np.random.default_rng(5)
+    data = [(f"r{i}", *(None if rng.random() < 0.1 else float(rng.integers(0, 6)) for _ in range(3))) for i in range(80)]
+    df = spark.createDataFrame(data, "id_code string, a double, b double, c double")
+    found = {(r.id_code, r.key_column, r.stat_column): r for r in groups.group_stat_features(df, ["a", "b", "c"]).collect()}
+    assert len(found) == 80 * 9
+    for (ident, key, stat), r in found.items():
+        k, s = ("abc".index(c) + 1 for c in (key, stat))
+        own = next(row[k] for row in data if row[0] == ident)
+        if own is None:
+            assert all(r[name] is None for name in groups.STATS)
+            continue
+        x = np.array([row[s] for row in data if row[k] == own and row[s] is not None])
+        want = [x.min(), x.max(), np.median(x), x.mean(), x.var(ddof=1), x.std(ddof=1)] if len(x) > 1 else [*[x[0]] * 4, 0, 0]
+        assert np.allclose([r[name] for name in groups.STATS], want)

@@ -50,3 +50,10 @@ def test_dedup_and_counts_survive_restart(spark):
     assert got[("test_rows", 1)].rows_landed == 4 and got[("test_rows", 1)].repeat_rows == 2
     assert got[("test_rows", 1)].distinct_ids == 2
     assert got[("test_rows", 2)].late_rows == 2
+
+
+def test_streams_without_rows_give_empty_tables(spark, tmp_path):
+    empty = str(tmp_path / "empty")
+    spark.createDataFrame([], landing.raw_schema(True)).write.parquet(empty)
+    assert landing.stream_landing_dedup(spark, empty, empty, str(tmp_path / "dedup")).isEmpty()
+    assert landing.stream_snapshot_counts(spark, empty, empty, str(tmp_path / "counts")).isEmpty()
