@@ -145,3 +145,10 @@ def test_group_stat_features_equal_numpy(spark):
         x = np.array([row[s] for row in data if row[k] == own and row[s] is not None])
         want = [x.min(), x.max(), np.median(x), x.mean(), x.var(ddof=1), x.std(ddof=1)] if len(x) > 1 else [*[x[0]] * 4, 0, 0]
         assert np.allclose([r[name] for name in groups.STATS], want)
+
+
+def test_statistics_of_many_values_are_not_broadcast(spark, tmp_path):
+    spark.range(500).selectExpr("string(id) id_code", "id * 0.5D a", "id % 7 * 1.0D b").write.parquet(str(tmp_path / "rows"))
+    found = groups.group_stat_features(spark.read.parquet(str(tmp_path / "rows")), ["a", "b"])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 2000
