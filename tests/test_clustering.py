@@ -58,3 +58,10 @@ def test_a_long_chain_is_one_cluster(spark):
     rows = dbscan(df, "id_code", ["x", "y"], eps=0.25, min_samples=5).collect()
     assert len(rows) == 500 and {r.cluster for r in rows if r.is_core} == {min(r.id_code for r in rows if r.is_core)}
     assert sum(r.is_core for r in rows) == 496 and all(r.cluster for r in rows)
+
+
+def test_points_apart_in_later_coordinates_are_not_compared(spark):
+    # Alike in the first two coordinates: 900 million pairs if only those dealt them out.
+    points = spark.range(30_000).selectExpr("string(id) id", "0.1D x", "0.2D y", "id div 3 + id % 3 * 0.1D z")
+    sizes = dbscan(points, "id", ["x", "y", "z"], eps=0.3, min_samples=3).where("is_core").groupBy("cluster").count()
+    assert sizes.count() == 10_000 and sizes.where("count <> 3").isEmpty()

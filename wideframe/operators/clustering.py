@@ -7,9 +7,10 @@ id; a non-core point within ``eps`` of a core is a border point of the
 smallest such cluster; the rest is noise.
 
 Neighbour pairs are found without comparing all pairs: points are placed in
-grid cells of side ``eps`` on the first ``block_dims`` coordinates, each point
-is matched only against the 3^block_dims surrounding cells, and the full
-distance filters the candidates -- no pair within ``eps`` is lost.  Identical
+grid cells of side ``CELL * eps`` on the first ``block_dims`` coordinates, each
+point is matched only against the cells that it is within ``eps`` of, one or
+two for each coordinate, and the full distance filters the candidates -- no
+pair within ``eps`` is lost.  Identical
 points are merged first and carry a multiplicity.  Clusters are the connected
 components of the core-core edges, whose rounds grow with the logarithm of the
 longest chain.
@@ -17,7 +18,6 @@ longest chain.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,25 +27,35 @@ from wideframe.functions.components import connected_components
 from wideframe.session import cut_lineage
 
 
-def neighbour_pairs(points: DataFrame, coords: Sequence[str], eps: float, block_dims: int = 2) -> DataFrame:
+#: Side of a grid cell in units of ``eps``.  With wide cells few points are near a border and go to more than one.
+CELL = 4
+
+
+def neighbour_pairs(points: DataFrame, coords: Sequence[str], eps: float, block_dims: int = 4) -> DataFrame:
     """``a, b, w_b`` for every ordered pair of distinct locations within ``eps`` (self pairs included)."""
     coords = list(coords)
-    blocks = coords[:block_dims]
-    cells = points.select("loc", "w", F.array(*[F.col(c) for c in coords]).alias("_v"),
-                          *[F.floor(F.col(c) / eps).cast("long").alias(f"_c{i}") for i, c in enumerate(blocks)])
-    offsets = list(itertools.product([-1, 0, 1], repeat=len(blocks)))
-    probe = cells.select(F.col("loc").alias("a"), F.col("_v").alias("_va"), F.explode(F.array(*[
-        F.struct(*[(F.col(f"_c{i}") + d).alias(f"_c{i}") for i, d in enumerate(off)]) for off in offsets
-    ])).alias("_cell")).select("a", "_va", *[F.col(f"_cell._c{i}").alias(f"_c{i}") for i in range(len(blocks))])
-    target = cells.select(F.col("loc").alias("b"), F.col("w").alias("w_b"), F.col("_v").alias("_vb"),
-                          *[f"_c{i}" for i in range(len(blocks))])
-    cand = probe.join(target, [f"_c{i}" for i in range(len(blocks))])
+    blocks = range(min(block_dims, len(coords)))
+    cells = [f"_c{i}" for i in blocks]
+    side, reach = CELL * eps, 1.001 * eps  # the reach leaves room for rounding
+
+    def cell(x: F.Column) -> F.Column:
+        return F.floor(x / side).cast("long")
+
+    vectors = points.select("loc", "w", F.array(*[F.col(c) for c in coords]).alias("_v"))
+    probe = vectors.select(F.col("loc").alias("a"), F.col("_v").alias("_va"))
+    for i, c in enumerate(cells):
+        probe = probe.select("*", F.explode(F.sequence(cell(F.col("_va")[i] - reach), cell(F.col("_va")[i] + reach))).alias(c))
+    target = vectors.select(F.col("loc").alias("b"), F.col("w").alias("w_b"), F.col("_v").alias("_vb"),
+                            *[cell(F.col("_v")[i]).alias(c) for i, c in enumerate(cells)])
+    cand = probe.join(target, cells)
+    for i in blocks:  # cheaper than the full distance
+        cand = cand.where(F.abs(F.col("_va")[i] - F.col("_vb")[i]) <= reach)
     d2 = F.aggregate(F.zip_with("_va", "_vb", lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda acc, z: acc + z)
     return cand.where(d2 <= eps * eps).select("a", "b", "w_b")
 
 
 def dbscan(points: DataFrame, id_col: str, coords: Sequence[str], eps: float = 0.3, min_samples: int = 10,
-           block_dims: int = 2) -> DataFrame:
+           block_dims: int = 4) -> DataFrame:
     """``id, cluster, is_core`` for every point; cluster is null for noise."""
     coords = list(coords)
     locs = points.groupBy(*coords).agg(F.min(id_col).alias("loc"), F.count(F.lit(1)).alias("w"))
