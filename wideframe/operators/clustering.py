@@ -58,6 +58,7 @@ def dbscan(points: DataFrame, id_col: str, coords: Sequence[str], eps: float = 0
            block_dims: int = 4) -> DataFrame:
     """``id, cluster, is_core`` for every point; cluster is null for noise."""
     coords = list(coords)
+    points = cut_lineage(points.select(id_col, *coords))
     locs = points.groupBy(*coords).agg(F.min(id_col).alias("loc"), F.count(F.lit(1)).alias("w"))
     members = points.join(locs, coords).select(id_col, "loc")
     pairs = cut_lineage(neighbour_pairs(locs, coords, eps, block_dims))
