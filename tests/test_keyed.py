@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wideframe.plans import landing
 from wideframe.sources.keyed import KeyedTable
+from wideframe.sources.newest import NewestRows
 
 
 def _sum(held, batch):
@@ -49,3 +50,20 @@ def test_daily_merge_resumes_and_equals_the_current_rows(spark, sf0001, tmp_path
     columns = ["id_code", "is_train", "target", "snapshot_at", "features"]
     want = landing.current_rows(spark, sf0001).select(columns)
     assert merged.count() == want.count() and merged.select(columns).exceptAll(want).isEmpty()
+
+
+def test_later_batches_do_not_write_held_rows_again(spark, tmp_path):
+    def rows(day, *idents):
+        return spark.createDataFrame([(i, day) for i in idents], "id_code string, day int").selectExpr(
+            "id_code", "timestamp_seconds(day * 86400) snapshot_at", "day", "repeat(id_code, 100) wide")
+
+    def files():
+        return {p for p in tmp_path.rglob("*.parquet") if "wide" in spark.read.parquet(str(p)).columns}
+
+    table = NewestRows(spark, str(tmp_path))
+    table.upsert(rows(5, *"abcdefgh", "a"), 1)
+    first = files()
+    table.upsert(rows(7, "a").unionByName(rows(3, "b")).unionByName(rows(5, "c")), 2)
+    assert first <= files() and sum(spark.read.parquet(str(p)).count() for p in files() - first) == 3
+    found = {r.id_code: (r.day, r.versions) for r in NewestRows(spark, str(tmp_path)).read().collect()}
+    assert found == {"a": (7, 2), "b": (5, 2), **{i: (5, 1) for i in "cdefgh"}}

@@ -15,15 +15,17 @@ a late row updates exactly the key it belongs to, however late it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wideframe.functions.columns import utc_date
 from wideframe.operators import trees
-from wideframe.plans.landing import merge_batch
 from wideframe.sources.current import as_feature_array, clean, latest_per_key
 from wideframe.sources.keyed import KeyedTable, Merge
+from wideframe.sources.newest import NewestRows
 from wideframe.sources.tables import FEATURES
 
 
@@ -42,17 +44,23 @@ def landing_stream(spark: SparkSession, folder: str, labelled: bool, files_per_b
             .parquet(folder))
 
 
-def run_upsert(stream: DataFrame, state: str, checkpoint: str, merge: Merge) -> DataFrame:
-    """Drive ``stream`` to the end of the available input, merging each batch into the keyed state; returns the state."""
-    table = KeyedTable(stream.sparkSession, state)
+def _drive(stream: DataFrame, checkpoint: str, table: KeyedTable | NewestRows,
+           upsert: Callable[[DataFrame, int], None]) -> None:
+    """Pass every batch of the available input to ``upsert`` that ``table`` is not yet marked with."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.mark is None or batch_id > table.mark:
-            table.upsert(batch, merge, batch_id)
+            upsert(batch, batch_id)
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def run_upsert(stream: DataFrame, state: str, checkpoint: str, merge: Merge) -> DataFrame:
+    """Drive ``stream`` to the end of the available input, merging each batch into the keyed state; returns the state."""
+    table = KeyedTable(stream.sparkSession, state)
+    _drive(stream, checkpoint, table, lambda batch, batch_id: table.upsert(batch, merge, batch_id))
     held = table.read()
     return merge(None, stream.sparkSession.createDataFrame([], stream.schema)) if held is None else held
 
@@ -95,15 +103,15 @@ def _keyed_rows(stream: DataFrame, is_train: int) -> DataFrame:
                          "loaded_at", *[clean(c).alias(c) for c in FEATURES])
 
 
-def _landing_merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return merge_batch(state, batch.withColumn("load_date", F.lit(None)))
-
-
 def stream_landing_dedup(spark: SparkSession, train_landing: str, test_landing: str, work: str) -> DataFrame:
     """Keep an upserted table holding the newest version of every id from both landing streams."""
     stream = _keyed_rows(landing_stream(spark, train_landing, True), 1).unionByName(
         _keyed_rows(landing_stream(spark, test_landing, False), 0))
-    final = run_upsert(stream, f"{work}/state", f"{work}/checkpoint", _landing_merge)
+    table = NewestRows(spark, f"{work}/state")
+    _drive(stream, f"{work}/checkpoint", table, table.upsert)
+    final = table.read()
+    if final is None:
+        final = spark.createDataFrame([], stream.schema)
     return final.select("id_code", F.col("is_train").cast("int"), F.col("target").cast("int"), "snapshot_at",
                         as_feature_array().alias("features"))
 
