@@ -11,7 +11,7 @@ from wideframe.operators.profile import apply_downcast, downcast_plan
 from wideframe.session import work_folder
 from wideframe.sources.current import (TEST, TRAIN, as_feature_array, clean, current_rows as _current_rows,
                                        current_table, latest_per_key)
-from wideframe.sources.keyed import KeyedTable
+from wideframe.sources.newest import NewestRows
 from wideframe.plans import sqlparts as _q
 from wideframe.sources.tables import FEATURES, read_table
 
@@ -86,37 +86,26 @@ def _landing_rows(spark: SparkSession, base: str) -> DataFrame:
     return tr.unionByName(te).withColumn("load_date", utc_date("loaded_at"))
 
 
-def merge_batch(staged: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch into the staged table: newer snapshots win, seen snapshots accumulate."""
-    incoming = batch.drop("load_date").withColumn("_seen", F.array("snapshot_at"))
-    if staged is not None:
-        incoming = staged.unionByName(incoming)
-    seen = incoming.groupBy("id_code").agg(F.array_distinct(F.flatten(F.collect_list("_seen"))).alias("_all"))
-    newest = latest_per_key(incoming.drop("_seen"), ["id_code"], "snapshot_at")
-    return newest.join(seen, "id_code").withColumnRenamed("_all", "_seen")
-
-
 def merge_daily_batches(spark: SparkSession, base: str, folder: str | None = None,
                         stop_after: int | None = None) -> DataFrame:
     """Upsert raw rows one landing date at a time into a staged table keyed by id.
 
-    Each merge rewrites only the parts of the table that the day's ids fall in
-    and marks the table with the day, so a restart resumes after the last one
-    merged.  ``stop_after`` merges at most that many dates (to exercise
-    restarts).
+    Each merge writes the day's rows once and marks the table with the day, so
+    a restart resumes after the last one merged.  ``stop_after`` merges at most
+    that many dates (to exercise restarts).
     """
-    table = KeyedTable(spark, folder or work_folder(spark, "daily-merge"))
+    table = NewestRows(spark, folder or work_folder(spark, "daily-merge"))
     rows = _landing_rows(spark, base)
     dates = [r[0] for r in rows.select("load_date").distinct().orderBy("load_date").collect()]
     waiting = [d for d in dates if table.mark is None or d.isoformat() > table.mark]
     for d in waiting[:stop_after]:
-        table.upsert(rows.where(F.col("load_date") == F.lit(d)), merge_batch, d.isoformat())
+        table.upsert(rows.where(F.col("load_date") == F.lit(d)).drop("load_date"), d.isoformat())
     final = table.read()
     if final is None:
         return spark.createDataFrame([], "id_code string, is_train int, target int, snapshot_at timestamp, "
                                          "loaded_at timestamp, versions int, features array<double>")
     return final.select("id_code", F.col("is_train").cast("int"), F.col("target").cast("int"), "snapshot_at",
-                        "loaded_at", F.size("_seen").cast("int").alias("versions"),
+                        "loaded_at", F.col("versions").cast("int"),
                         as_feature_array().alias("features"))
 
 
