@@ -1,12 +1,14 @@
 """Worked examples and edge cases of the feature operators on small built tables."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wideframe.operators import curves, drift, features as feat, groups, profile
+from wideframe.operators.text import tfidf
 
 
 def test_row_stats_skips_nulls(spark):
@@ -152,3 +154,13 @@ def test_statistics_of_many_values_are_not_broadcast(spark, tmp_path):
     found = groups.group_stat_features(spark.read.parquet(str(tmp_path / "rows")), ["a", "b"])
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 2000
+
+
+def test_terms_are_counted_and_normalised_where_their_document_is(spark):
+    docs = spark.createDataFrame([(1, "aa bb bb"), (2, "aa cc"), (None, "aa dd"), (1, "aa")], "doc_id long, text string")
+    weights = tfidf(docs)
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(doc_id[^)]*\), (\w+)", plan)) == {"REPARTITION_BY_NUM"}
+    rows = weights.toPandas()
+    assert sorted(zip(rows.doc_id, rows.term)) == [(1, "aa"), (1, "bb"), (2, "aa"), (2, "cc")]
+    assert np.allclose((rows.weight ** 2).groupby(rows.doc_id).sum(), 1)
