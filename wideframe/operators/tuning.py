@@ -11,9 +11,9 @@ exceeds the other one most.
 Trials run in batches of fixed numbers, fitted concurrently; each is a
 distributed 3-fold cross-validation.  A proposal depends on the seed, its
 trial number and the batches before it.  So a fixed seed repeats the search, and a
-search that was stopped goes on as if it had not been.  MLlib has no L1/L2
-leaf penalties or bagging frequency, so those three are sampled and logged but
-do not change the fit.
+search that was stopped goes on as if it had not been.  Boosting has no
+L1/L2 leaf penalties or bagging frequency here, so those three are sampled and
+logged but do not change the fit.
 """
 
 from __future__ import annotations
