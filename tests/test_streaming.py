@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from wideframe.sources.appended import AppendedRows
 from wideframe.sources.tables import FEATURES
 from wideframe.streaming import landing
 
@@ -57,3 +58,16 @@ def test_streams_without_rows_give_empty_tables(spark, tmp_path):
     spark.createDataFrame([], landing.raw_schema(True)).write.parquet(empty)
     assert landing.stream_landing_dedup(spark, empty, empty, str(tmp_path / "dedup")).isEmpty()
     assert landing.stream_snapshot_counts(spark, empty, empty, str(tmp_path / "counts")).isEmpty()
+
+
+def test_a_batch_of_counts_leaves_the_rows_of_earlier_batches_as_they_were_written(spark, tmp_path):
+    root, empty = str(tmp_path), str(tmp_path / "empty")
+    os.makedirs(f"{root}/landing")
+    spark.createDataFrame([], landing.raw_schema(True)).write.parquet(empty)
+    held = []
+    for name, rows in (("00001", [("a", 1, 1, 1.0), ("b", 1, 1, 2.0)]), ("00002", [("a", 1, 9, 1.0)])):
+        _batch(spark, root, name, rows)
+        counts = landing.stream_snapshot_counts(spark, empty, f"{root}/landing", f"{root}/job").collect()
+        held.append(set(AppendedRows(spark, f"{root}/job/state").read().inputFiles()))
+    assert held[0] and held[0] < held[1]
+    assert [(r.rows_landed, r.distinct_ids, r.late_rows, r.repeat_rows) for r in counts] == [(3, 2, 1, 1)]

@@ -2,10 +2,11 @@
 
 Raw rows arrive as files in a landing folder, one file per landing batch in
 ``loaded_at`` order.  Each job reads the folder with the file stream source
-and applies every micro-batch with ``foreachBatch`` to a keyed table below
+and applies every micro-batch with ``foreachBatch`` to a table below
 ``state``, which is marked with the number of the batch; a restarted query
 that is handed a batch again finds it applied and skips it, and a batch that
-died half-way is simply written again.  Together with the stream's own
+died half-way is simply written again.  Batches only append what they bring,
+so the data written grows with the rows that land, however many batches there are.  Together with the stream's own
 checkpoint (offsets) this neither loses nor double-counts rows, also if the
 query goes on with another driver.
 
@@ -23,8 +24,8 @@ from pyspark.sql import types as T
 
 from wideframe.functions.columns import utc_date
 from wideframe.operators import trees
+from wideframe.sources.appended import AppendedRows
 from wideframe.sources.current import as_feature_array, clean, latest_per_key
-from wideframe.sources.keyed import KeyedTable, Merge
 from wideframe.sources.newest import NewestRows
 from wideframe.sources.tables import FEATURES
 
@@ -44,7 +45,7 @@ def landing_stream(spark: SparkSession, folder: str, labelled: bool, files_per_b
             .parquet(folder))
 
 
-def _drive(stream: DataFrame, checkpoint: str, table: KeyedTable | NewestRows,
+def _drive(stream: DataFrame, checkpoint: str, table: AppendedRows | NewestRows,
            upsert: Callable[[DataFrame, int], None]) -> None:
     """Pass every batch of the available input to ``upsert`` that ``table`` is not yet marked with."""
 
@@ -57,32 +58,22 @@ def _drive(stream: DataFrame, checkpoint: str, table: KeyedTable | NewestRows,
     q.awaitTermination()
 
 
-def run_upsert(stream: DataFrame, state: str, checkpoint: str, merge: Merge) -> DataFrame:
-    """Drive ``stream`` to the end of the available input, merging each batch into the keyed state; returns the state."""
-    table = KeyedTable(stream.sparkSession, state)
-    _drive(stream, checkpoint, table, lambda batch, batch_id: table.upsert(batch, merge, batch_id))
-    held = table.read()
-    return merge(None, stream.sparkSession.createDataFrame([], stream.schema)) if held is None else held
-
-
 def _flagged(stream: DataFrame, source: str) -> DataFrame:
     return stream.withColumn("source", F.lit(source))
 
 
-def snapshot_counts_merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """State keyed by (source, day, id, snapshot): rows and late rows seen so far."""
+def snapshot_increments(batch: DataFrame) -> DataFrame:
+    """Rows and late rows of a batch by source, day, id and snapshot."""
     late = F.expr("loaded_at > snapshot_at + interval 24 hours")
-    inc = batch.groupBy("source", utc_date("snapshot_at").alias("snapshot_date"), "id_code", "snapshot_at").agg(
+    return batch.groupBy("source", utc_date("snapshot_at").alias("snapshot_date"), "id_code", "snapshot_at").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"))
-    if state is not None:
-        inc = state.unionByName(inc)
-    return inc.groupBy("source", "snapshot_date", "id_code", "snapshot_at").agg(
-        F.sum("n").alias("n"), F.sum("late").alias("late"))
 
 
-def snapshot_counts_report(state: DataFrame) -> DataFrame:
+def snapshot_counts_report(increments: DataFrame) -> DataFrame:
     """Per source and snapshot day: rows, distinct ids, late rows and exact repeats."""
-    return state.groupBy("source", "snapshot_date").agg(
+    seen = increments.groupBy("source", "snapshot_date", "id_code", "snapshot_at").agg(
+        F.sum("n").alias("n"), F.sum("late").alias("late"))
+    return seen.groupBy("source", "snapshot_date").agg(
         F.sum("n").cast("long").alias("rows_landed"), F.countDistinct("id_code").cast("long").alias("distinct_ids"),
         F.sum("late").cast("long").alias("late_rows"),
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeat_rows"))
@@ -94,7 +85,10 @@ def stream_snapshot_counts(spark: SparkSession, train_landing: str, test_landing
                       "train_rows").unionByName(
         _flagged(landing_stream(spark, test_landing, False).select("id_code", "snapshot_at", "loaded_at"),
                  "test_rows"))
-    return snapshot_counts_report(run_upsert(stream, f"{work}/state", f"{work}/checkpoint", snapshot_counts_merge))
+    table = AppendedRows(spark, f"{work}/state")
+    _drive(stream, f"{work}/checkpoint", table, lambda batch, batch_id: table.append(snapshot_increments(batch), batch_id))
+    landed = table.read()
+    return snapshot_counts_report(snapshot_increments(spark.createDataFrame([], stream.schema)) if landed is None else landed)
 
 
 def _keyed_rows(stream: DataFrame, is_train: int) -> DataFrame:
@@ -116,23 +110,13 @@ def stream_landing_dedup(spark: SparkSession, train_landing: str, test_landing:
                         as_feature_array().alias("features"))
 
 
-def scored_merge(models: dict, features: list[str]) -> Merge:
-    """Upsert that scores only rows that became the newest version of their id."""
-
-    def merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-        newest = latest_per_key(batch.select("id_code", "snapshot_at", *features), ["id_code"], "snapshot_at")
-        if state is not None:
-            newer = newest.join(state.select("id_code", F.col("snapshot_at").alias("_old")), "id_code", "left") \
-                .where(F.col("_old").isNull() | (F.col("snapshot_at") > F.col("_old"))).drop("_old")
-        else:
-            newer = newest
-        scored = trees.forest_probability(newer, models, features, ["id_code", "snapshot_at"], "prediction")
-        if state is None:
-            return scored
-        kept = state.join(scored.select("id_code"), "id_code", "left_anti")
-        return kept.unionByName(scored)
-
-    return merge
+def newly_newest(batch: DataFrame, scored: DataFrame | None) -> DataFrame:
+    """The newest row of each id in ``batch`` that is newer than all rows of the id in ``scored``."""
+    newest = latest_per_key(batch, ["id_code"], "snapshot_at")
+    if scored is None:
+        return newest
+    before = scored.select("id_code", F.col("snapshot_at").alias("_old"))
+    return newest.join(before, (newest["id_code"] == before["id_code"]) & (newest["snapshot_at"] <= F.col("_old")), "left_anti")
 
 
 def stream_score_test_rows(spark: SparkSession, test_landing: str, models: dict, work: str) -> DataFrame:
@@ -140,5 +124,14 @@ def stream_score_test_rows(spark: SparkSession, test_landing: str, models: dict,
     feats = sorted({f for m in models.values() for f in m.features()}, key=FEATURES.index)
     stream = landing_stream(spark, test_landing, False).select(
         "id_code", "snapshot_at", *[clean(c).alias(c) for c in feats])
-    scores = run_upsert(stream, f"{work}/state", f"{work}/checkpoint", scored_merge(models, feats))
-    return scores.select("id_code", "snapshot_at", "prediction")
+    table = AppendedRows(spark, f"{work}/state")
+
+    def score(rows: DataFrame) -> DataFrame:
+        return trees.forest_probability(rows, models, feats, ["id_code", "snapshot_at"], "prediction")
+
+    _drive(stream, f"{work}/checkpoint", table,
+           lambda batch, batch_id: table.append(score(newly_newest(batch, table.read())), batch_id))
+    scores = table.read()
+    if scores is None:
+        scores = score(spark.createDataFrame([], stream.schema))
+    return latest_per_key(scores, ["id_code"], "snapshot_at").select("id_code", "snapshot_at", "prediction")
