@@ -71,3 +71,9 @@ def test_a_batch_of_counts_leaves_the_rows_of_earlier_batches_as_they_were_writt
         held.append(set(AppendedRows(spark, f"{root}/job/state").read().inputFiles()))
     assert held[0] and held[0] < held[1]
     assert [(r.rows_landed, r.distinct_ids, r.late_rows, r.repeat_rows) for r in counts] == [(3, 2, 1, 1)]
+
+
+def test_only_rows_newer_than_all_scored_ones_are_scored(spark):
+    batch = spark.createDataFrame([("a", 2), ("a", 3), ("b", 1), ("c", 5)], "id_code string, snapshot_at int")
+    scored = spark.createDataFrame([("a", 1), ("b", 1), ("c", 4), ("c", 6)], "id_code string, snapshot_at int")
+    assert [tuple(r) for r in landing.newly_newest(batch, scored).collect()] == [("a", 3)]
